@@ -1,0 +1,2 @@
+-- Once every session has arrived, the maintained section equals carded slot play per day.
+SELECT r.* FROM {{carded_slot_daily}} r

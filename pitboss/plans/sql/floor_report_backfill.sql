@@ -1,0 +1,2 @@
+-- The report stored month by month and read back equals the whole daily report.
+SELECT r.* FROM {{floor_report_daily}} r

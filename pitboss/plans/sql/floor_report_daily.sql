@@ -1,0 +1,38 @@
+-- Spine left-joined to the nine per-property sections, section measures zero-filled.
+SELECT s.property, s.gamingday, s.slotunits, s.propslotci, s.propslotgrosswin, s.propslotestcashdrop,
+       coalesce(cs.cardedslottrips, 0)::BIGINT AS cardedslottrips,
+       coalesce(cs.cardedslotsec, 0)::BIGINT AS cardedslotsec,
+       coalesce(cs.cardedslotci, 0)::DECIMAL(38,2) AS cardedslotci,
+       coalesce(cs.cardedslotgrosswin, 0)::DECIMAL(38,2) AS cardedslotgrosswin,
+       coalesce(fp.allfspused, 0)::DOUBLE AS allfspused,
+       coalesce(fp.eprused, 0)::DOUBLE AS eprused,
+       coalesce(tg.proptabledrop, 0)::DECIMAL(38,2) AS proptabledrop,
+       coalesce(tg.proptablegrosswin, 0)::DECIMAL(38,2) AS proptablegrosswin,
+       coalesce(tg.tablempl, 0)::DECIMAL(38,2) AS tablempl,
+       coalesce(ct.cardedtabletrips, 0)::BIGINT AS cardedtabletrips,
+       coalesce(ct.cardedtablesec, 0)::BIGINT AS cardedtablesec,
+       coalesce(ct.cardedtabledrop, 0)::DECIMAL(38,2) AS cardedtabledrop,
+       coalesce(ct.cardedtablegrosswin, 0)::DECIMAL(38,2) AS cardedtablegrosswin,
+       coalesce(hf.hybridunits, 0)::BIGINT AS hybridunits,
+       coalesce(hf.prophybridestcashdrop, 0)::DECIMAL(38,2) AS prophybridestcashdrop,
+       coalesce(hf.prophybridwin, 0)::DECIMAL(38,2) AS prophybridwin,
+       coalesce(ch.cardedhybridtrips, 0)::BIGINT AS cardedhybridtrips,
+       coalesce(ch.cardedhybridsec, 0)::BIGINT AS cardedhybridsec,
+       coalesce(ch.cardedhybridcashdrop, 0)::DECIMAL(38,2) AS cardedhybridcashdrop,
+       coalesce(ch.cardedhybridwin, 0)::DECIMAL(38,2) AS cardedhybridwin,
+       coalesce(cx.cardedtotaltrips, 0)::BIGINT AS cardedtotaltrips,
+       coalesce(cx.cardedtotalsec, 0)::BIGINT AS cardedtotalsec,
+       coalesce(cx.cardedtotalgrosswin, 0)::DECIMAL(38,2) AS cardedtotalgrosswin,
+       coalesce(pk.proppokerwin, 0)::DECIMAL(38,2) AS proppokerwin,
+       coalesce(sg.newsignups, 0)::BIGINT AS newsignups
+FROM {{slot_floor_daily}} s
+LEFT JOIN {{carded_slot_daily}} cs ON cs.property = s.property AND cs.gamingday = s.gamingday
+LEFT JOIN {{free_play_daily}} fp ON fp.property = s.property AND fp.gamingday = s.gamingday
+LEFT JOIN {{table_games_daily}} tg ON tg.property = s.property AND tg.gamingday = s.gamingday
+LEFT JOIN {{carded_table_daily}} ct ON ct.property = s.property AND ct.gamingday = s.gamingday
+LEFT JOIN {{hybrid_floor_daily}} hf ON hf.property = s.property AND hf.gamingday = s.gamingday
+LEFT JOIN {{carded_hybrid_daily}} ch ON ch.property = s.property AND ch.gamingday = s.gamingday
+LEFT JOIN {{carded_total_daily}} cx ON cx.property = s.property AND cx.gamingday = s.gamingday
+LEFT JOIN {{poker_daily}} pk ON pk.property = s.property AND pk.gamingday = s.gamingday
+LEFT JOIN {{signups_daily}} sg ON sg.property = s.property AND sg.gamingday = s.gamingday
+ORDER BY s.gamingday ASC NULLS LAST, s.property ASC NULLS LAST

@@ -1,0 +1,4 @@
+-- Report rows of the report clock's day.
+SELECT r.* FROM {{floor_report_daily}} r
+WHERE r.gamingday = (SELECT as_of FROM {{report_clock}} c)
+ORDER BY r.gamingday ASC NULLS LAST, r.property ASC NULLS LAST

@@ -1,0 +1,5 @@
+-- Report rows of the report clock's calendar month.
+SELECT r.* FROM {{floor_report_daily}} r
+WHERE r.gamingday >= (SELECT date_trunc('month', as_of)::DATE FROM {{report_clock}} c)
+  AND r.gamingday <= (SELECT last_day(as_of) FROM {{report_clock}} c)
+ORDER BY r.gamingday ASC NULLS LAST, r.property ASC NULLS LAST

@@ -1,0 +1,38 @@
+-- Spine from 2019 on, left-joined by day to the nine all-property sections, section measures zero-filled.
+SELECT s.property, s.gamingday, s.slotunits, s.propslotci, s.propslotgrosswin, s.propslotestcashdrop,
+       coalesce(cs.cardedslottrips, 0)::BIGINT AS cardedslottrips,
+       coalesce(cs.cardedslotsec, 0)::BIGINT AS cardedslotsec,
+       coalesce(cs.cardedslotci, 0)::DECIMAL(38,2) AS cardedslotci,
+       coalesce(cs.cardedslotgrosswin, 0)::DECIMAL(38,2) AS cardedslotgrosswin,
+       coalesce(fp.allfspused, 0)::DOUBLE AS allfspused,
+       coalesce(fp.eprused, 0)::DOUBLE AS eprused,
+       coalesce(tg.proptabledrop, 0)::DECIMAL(38,2) AS proptabledrop,
+       coalesce(tg.proptablegrosswin, 0)::DECIMAL(38,2) AS proptablegrosswin,
+       coalesce(tg.tablempl, 0)::DECIMAL(38,2) AS tablempl,
+       coalesce(ct.cardedtabletrips, 0)::BIGINT AS cardedtabletrips,
+       coalesce(ct.cardedtablesec, 0)::BIGINT AS cardedtablesec,
+       coalesce(ct.cardedtabledrop, 0)::DECIMAL(38,2) AS cardedtabledrop,
+       coalesce(ct.cardedtablegrosswin, 0)::DECIMAL(38,2) AS cardedtablegrosswin,
+       coalesce(hf.hybridunits, 0)::BIGINT AS hybridunits,
+       coalesce(hf.prophybridestcashdrop, 0)::DECIMAL(38,2) AS prophybridestcashdrop,
+       coalesce(hf.prophybridwin, 0)::DECIMAL(38,2) AS prophybridwin,
+       coalesce(ch.cardedhybridtrips, 0)::BIGINT AS cardedhybridtrips,
+       coalesce(ch.cardedhybridsec, 0)::BIGINT AS cardedhybridsec,
+       coalesce(ch.cardedhybridcashdrop, 0)::DECIMAL(38,2) AS cardedhybridcashdrop,
+       coalesce(ch.cardedhybridwin, 0)::DECIMAL(38,2) AS cardedhybridwin,
+       coalesce(cx.cardedtotaltrips, 0)::BIGINT AS cardedtotaltrips,
+       coalesce(cx.cardedtotalsec, 0)::BIGINT AS cardedtotalsec,
+       coalesce(cx.cardedtotalgrosswin, 0)::DECIMAL(38,2) AS cardedtotalgrosswin,
+       coalesce(pk.proppokerwin, 0)::DECIMAL(38,2) AS proppokerwin,
+       coalesce(sg.newsignups, 0)::BIGINT AS newsignups
+FROM (SELECT dd.property, make_date(dd.year, dd.month, dd.day) AS gamingday, CAST(count(dd.asset_num) AS BIGINT) AS slotunits, CAST(sum(dd.coin_in) AS DECIMAL(38,2)) AS propslotci, CAST(sum(dd.coin_in) - sum(dd.coin_out) - sum(dd.jackpot) AS DECIMAL(38,2)) AS propslotgrosswin, CAST(sum(dd.est_cash_drop) AS DECIMAL(38,2)) AS propslotestcashdrop FROM device_day dd JOIN device d ON d.device_id = dd.device_id JOIN gaming_zone z ON z.zone_id = d.zone_id WHERE dd.play_count >= 0 AND z.zone_name NOT IN ('ZONE W', 'WT') AND dd.year >= 2019 GROUP BY 1, 2) s
+LEFT JOIN {{carded_slot_pooled}} cs ON cs.gamingday = s.gamingday
+LEFT JOIN {{free_play_pooled}} fp ON fp.gamingday = s.gamingday
+LEFT JOIN {{table_games_pooled}} tg ON tg.gamingday = s.gamingday
+LEFT JOIN {{carded_table_pooled}} ct ON ct.gamingday = s.gamingday
+LEFT JOIN {{hybrid_floor_pooled}} hf ON hf.gamingday = s.gamingday
+LEFT JOIN {{carded_hybrid_pooled}} ch ON ch.gamingday = s.gamingday
+LEFT JOIN {{carded_total_pooled}} cx ON cx.gamingday = s.gamingday
+LEFT JOIN {{poker_pooled}} pk ON pk.gamingday = s.gamingday
+LEFT JOIN {{signups_pooled}} sg ON sg.gamingday = s.gamingday
+ORDER BY s.gamingday ASC NULLS LAST, s.property ASC NULLS LAST

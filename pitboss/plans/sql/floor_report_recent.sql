@@ -1,0 +1,4 @@
+-- Report rows from three days before the report clock on, with no upper bound.
+SELECT r.* FROM {{floor_report_daily}} r
+WHERE r.gamingday >= (SELECT CAST(as_of - INTERVAL 3 DAY AS DATE) FROM {{report_clock}} c)
+ORDER BY r.gamingday ASC NULLS LAST, r.property ASC NULLS LAST

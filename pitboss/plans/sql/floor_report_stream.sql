@@ -1,0 +1,2 @@
+-- Once every fact row has arrived, the maintained report equals the daily report.
+SELECT r.* FROM {{floor_report_daily}} r

@@ -1,0 +1,2 @@
+SELECT * FROM {{slot_floor_daily}} s
+ORDER BY gamingday ASC NULLS LAST, property ASC NULLS LAST

@@ -1,0 +1,4 @@
+SELECT s.*, t.proptabledrop, t.proptablegrosswin, t.tablempl, p.proppokerwin
+FROM {{slot_floor_daily}} s
+LEFT JOIN {{table_games_daily}} t ON t.property = s.property AND t.gamingday = s.gamingday
+LEFT JOIN {{poker_daily}} p ON p.property = s.property AND p.gamingday = s.gamingday

@@ -1,0 +1,7 @@
+SELECT s.*, n.newsignups
+FROM {{slot_floor_daily}} s
+LEFT JOIN {{signups_by_text_parts}} n
+  ON n.property = s.property
+ AND CAST(n.year AS INTEGER) = year(s.gamingday)
+ AND CAST(n.month AS INTEGER) = month(s.gamingday)
+ AND CAST(n.day AS INTEGER) = day(s.gamingday)

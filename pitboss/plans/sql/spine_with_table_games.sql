@@ -1,0 +1,3 @@
+SELECT s.*, t.proptabledrop, t.proptablegrosswin, t.tablempl
+FROM {{slot_floor_daily}} s
+LEFT JOIN {{table_games_daily}} t ON t.property = s.property AND t.gamingday = s.gamingday

@@ -1,0 +1,5 @@
+SELECT s.*, coalesce(t.proptabledrop, 0)::DECIMAL(38,2) AS proptabledrop,
+       coalesce(t.proptablegrosswin, 0)::DECIMAL(38,2) AS proptablegrosswin,
+       coalesce(t.tablempl, 0)::DECIMAL(38,2) AS tablempl
+FROM {{slot_floor_daily}} s
+LEFT JOIN {{table_games_daily}} t ON t.property = s.property AND t.gamingday = s.gamingday

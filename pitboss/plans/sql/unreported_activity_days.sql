@@ -1,0 +1,15 @@
+SELECT x.section, x.property, x.gamingday
+FROM (
+  SELECT 'carded_slot_daily' AS section, property, gamingday FROM {{carded_slot_daily}} a
+  UNION ALL SELECT 'carded_table_daily', property, gamingday FROM {{carded_table_daily}} b
+  UNION ALL SELECT 'carded_hybrid_daily', property, gamingday FROM {{carded_hybrid_daily}} c
+  UNION ALL SELECT 'carded_total_daily', property, gamingday FROM {{carded_total_daily}} d
+  UNION ALL SELECT 'free_play_daily', property, gamingday FROM {{free_play_daily}} e
+  UNION ALL SELECT 'signups_daily', property, gamingday FROM {{signups_daily}} f
+  UNION ALL SELECT 'table_games_daily', property, gamingday FROM {{table_games_daily}} g
+  UNION ALL SELECT 'poker_daily', property, gamingday FROM {{poker_daily}} h
+  UNION ALL SELECT 'hybrid_floor_daily', property, gamingday FROM {{hybrid_floor_daily}} i
+) x
+WHERE x.property IS NOT NULL AND x.gamingday IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM {{slot_floor_daily}} s
+                  WHERE s.property = x.property AND s.gamingday = x.gamingday)
