@@ -1,32 +1,36 @@
 """Stored report tables: replace, partitioned write, key upsert and read back.
 
-A stored report lives in Parquet partitioned by ``report_year`` and
+A stored table lives in Parquet partitioned by ``report_year`` and
 ``report_month`` of its gaming day (NULL days in the NULL partition), so a
 refresh rewrites only the months it touches.  Partitions are replaced with
-dynamic partition overwrite; data that is both read and rewritten is first
-checkpointed to the session's checkpoint folder, which cuts its lineage to
-the files being replaced.
+dynamic partition overwrite; rows that are both read from and written back
+to a table are first checkpointed to the session's checkpoint folder, which
+cuts their lineage to the files being replaced.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitboss.plans.reports import REPORT_COLUMNS, REPORT_KEYS, REPORT_SCHEMA
+from pitboss.plans.reports import REPORT_KEYS, REPORT_SCHEMA
 from pitboss.session import ensure_checkpoint_dir
 
 PARTITION_COLUMNS = ("report_year", "report_month")
-STORED_SCHEMA = T.StructType(REPORT_SCHEMA.fields + [
-    T.StructField("report_year", T.IntegerType(), True),
-    T.StructField("report_month", T.IntegerType(), True),
-])
+_PARTITION_FIELDS = [T.StructField("report_year", T.IntegerType(), True),
+                     T.StructField("report_month", T.IntegerType(), True)]
+
 
+def stored_schema(schema: T.StructType) -> T.StructType:
+    return T.StructType(list(schema.fields) + _PARTITION_FIELDS)
 
-def with_partitions(df: DataFrame) -> DataFrame:
-    return (df.select(*REPORT_COLUMNS)
+
+def with_partitions(df: DataFrame, schema: T.StructType = REPORT_SCHEMA) -> DataFrame:
+    return (df.select(*schema.fieldNames())
             .withColumn("report_year", F.year("gamingday"))
             .withColumn("report_month", F.month("gamingday")))
 
@@ -37,60 +41,74 @@ def replace_table(df: DataFrame, table: str) -> DataFrame:
     return df.sparkSession.table(table)
 
 
-def write_report_partitions(df: DataFrame, location: str) -> None:
-    """Write report rows, replacing only the year/month partitions they fall in."""
+def write_partitions(df: DataFrame, location: str, schema: T.StructType = REPORT_SCHEMA) -> None:
+    """Write rows, replacing only the year/month partitions they fall in."""
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        (with_partitions(df).write.mode("overwrite")
+        (with_partitions(df, schema).write.mode("overwrite")
          .partitionBy(*PARTITION_COLUMNS).parquet(location))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+def write_report_partitions(df: DataFrame, location: str) -> None:
+    write_partitions(df, location, REPORT_SCHEMA)
+
+
+def read_stored(spark: SparkSession, location: str, schema: T.StructType = REPORT_SCHEMA,
+                keep_partitions: bool = False) -> DataFrame:
+    """A stored table with its declared column types."""
+    df = spark.read.schema(stored_schema(schema)).parquet(location)
+    return df if keep_partitions else df.select(*schema.fieldNames())
+
+
 def read_stored_report(spark: SparkSession, location: str, keep_partitions: bool = False) -> DataFrame:
-    """A stored report with its declared column types."""
-    df = spark.read.schema(STORED_SCHEMA).parquet(location)
-    return df if keep_partitions else df.select(*REPORT_COLUMNS)
+    return read_stored(spark, location, REPORT_SCHEMA, keep_partitions)
 
 
-def stored_report_exists(spark: SparkSession, location: str) -> bool:
+def stored_exists(spark: SparkSession, location: str, schema: T.StructType = REPORT_SCHEMA) -> bool:
     try:
-        spark.read.schema(STORED_SCHEMA).parquet(location).limit(1).collect()
+        spark.read.schema(stored_schema(schema)).parquet(location).limit(1).collect()
         return True
     except AnalysisException:
         return False
 
 
-def upsert_report(rows: DataFrame, location: str) -> None:
-    """Merge ``rows`` into the stored report by ``(property, gamingday)``.
+def upsert_by_keys(rows: DataFrame, location: str, keys: Sequence[str] = REPORT_KEYS,
+                   schema: T.StructType = REPORT_SCHEMA) -> None:
+    """Merge ``rows`` into the stored table at ``location`` by ``keys``.
 
     Keys compare NULL-safely.  Matching stored rows are replaced, new keys
-    inserted, and every other stored row is left as it was.  Only the months
-    that ``rows`` fall in are read and rewritten.
+    inserted, every other stored row is left as it was.  Only the months
+    that ``rows`` fall in are read and rewritten; the list of those months
+    is the only thing brought to the driver.
     """
     spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
-    fresh = with_partitions(rows).checkpoint(eager=True)
+    fresh = with_partitions(rows, schema).checkpoint(eager=True)
     months = [(r["report_year"], r["report_month"])
               for r in fresh.select(*PARTITION_COLUMNS).distinct().collect()]
     if not months:
         return
     merged = fresh
-    if stored_report_exists(spark, location):
-        stored = read_stored_report(spark, location, keep_partitions=True)
+    if stored_exists(spark, location, schema):
+        stored = read_stored(spark, location, schema, keep_partitions=True)
         in_months = None
         for y, m in months:
-            c = (F.col("report_year").eqNullSafe(F.lit(y)) & F.col("report_month").eqNullSafe(F.lit(m)))
+            c = F.col("report_year").eqNullSafe(F.lit(y)) & F.col("report_month").eqNullSafe(F.lit(m))
             in_months = c if in_months is None else in_months | c
-        stored = stored.where(in_months)
-        keys = fresh.select(*[F.col(k).alias(f"new_{k}") for k in REPORT_KEYS])
+        new_keys = fresh.select(*[F.col(k).alias(f"new_{k}") for k in keys])
         match = None
-        for k in REPORT_KEYS:
+        for k in keys:
             c = F.col(k).eqNullSafe(F.col(f"new_{k}"))
             match = c if match is None else match & c
-        kept = stored.join(keys, match, "left_anti")
-        merged = kept.unionByName(fresh)
-    merged = merged.checkpoint(eager=True)
-    write_report_partitions(merged.select(*REPORT_COLUMNS), location)
+        kept = stored.where(in_months).join(new_keys, match, "left_anti")
+        merged = kept.unionByName(fresh).checkpoint(eager=True)
+    write_partitions(merged.select(*schema.fieldNames()), location, schema)
+
+
+def upsert_report(rows: DataFrame, location: str) -> None:
+    """Merge report rows into a stored report by ``(property, gamingday)``."""
+    upsert_by_keys(rows, location, REPORT_KEYS, REPORT_SCHEMA)

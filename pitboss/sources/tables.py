@@ -125,6 +125,20 @@ class FloorSources:
         return self.with_facts(**{n: restrict_days(df, n, start, end)
                                   for n, df in self.facts().items()})
 
+    def for_day_set(self, days, include_unknown: bool = False) -> "FloorSources":
+        """Fact rows of the listed gaming days (and, optionally, rows with no day)."""
+        days = sorted(set(days))
+        out = {}
+        for n, df in self.facts().items():
+            day = day_column(n)
+            cond = day.isin(days) if days else F.lit(False)
+            if days and n != "signup":
+                cond = cond & F.col("year").between(days[0].year, days[-1].year)
+            if include_unknown:
+                cond = cond | day.isNull()
+            out[n] = df.where(cond)
+        return self.with_facts(**out)
+
     def loaded_by(self, cutoff: dt.datetime | None) -> "FloorSources":
         """Fact rows loaded at or before ``cutoff``; dimensions stay whole."""
         if cutoff is None:
