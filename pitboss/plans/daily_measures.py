@@ -39,16 +39,20 @@ def rated_patrons_by_property_day(src: FloorSources) -> DataFrame:
         F.count_distinct("patron_id").cast("bigint").alias("patrons"))
 
 
-def approx_rated_patrons_daily(src: FloorSources, relative_error: float = 0.01) -> DataFrame:
+def approx_rated_patrons_daily(src: FloorSources, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct patrons per property and day, for dashboards at scale.
 
-    HyperLogLog++ sketches merge in the partial aggregation, so each group
-    costs a fixed-size sketch instead of a shuffle of its distinct patron
-    ids.  With the default 1% relative standard deviation the estimate stays
-    well inside 5% of the exact count; small groups are counted exactly.
+    Uses HLL sketches (``hll_sketch_agg``) that merge in the partial
+    aggregation, so each group costs one bounded sketch instead of a
+    shuffle of its distinct patron ids.  Small groups stay in the sketch's
+    coupon-list mode, which is exact in practice; large groups switch to
+    HLL with a relative standard error of about 1.04 / sqrt(2**lg_config_k)
+    (0.8% at the default), far inside a 5% tolerance.
     """
-    return _by_day(src.rating).groupBy(*KEYS).agg(
-        F.approx_count_distinct("patron_id", rsd=relative_error).cast("bigint").alias("approx_patrons"))
+    sketch = F.hll_sketch_agg(F.col("patron_id"), lg_config_k)
+    return (_by_day(src.rating).groupBy(*KEYS).agg(sketch.alias("_sketch"))
+            .select(*KEYS, F.coalesce(F.hll_sketch_estimate("_sketch"), F.lit(0))
+                    .cast("bigint").alias("approx_patrons")))
 
 
 def meter_win_by_property_day(src: FloorSources) -> DataFrame:

@@ -12,15 +12,27 @@ import duckdb
 from pitboss.sources.schemas import SCHEMAS
 
 
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
+FACTS = ("device_day", "rating", "patron_day", "signup", "table_shift")
+
+
+def duck(folder: str, loaded_by: dt.datetime | None = None) -> duckdb.DuckDBPyConnection:
+    """DuckDB with the eight feeds as views; facts optionally limited to rows loaded by a time."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in SCHEMAS:
         path = os.path.join(folder, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        where = ""
+        if loaded_by is not None and name in FACTS:
+            micros = int(loaded_by.timestamp() * 1_000_000)
+            where = f" WHERE epoch_us(loaded_at) <= {micros}"
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}'){where}")
     return con
 
 
+def sql_rows(folder: str, sql: str, loaded_by: dt.datetime | None = None) -> list[tuple]:
+    return [tuple(_norm(v) for v in r) for r in duck(folder, loaded_by).execute(sql).fetchall()]
+
+
 def _norm(v):
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
