@@ -83,23 +83,22 @@ def compose_sections(src: FloorSources, names: Sequence[str] | None = None,
     """The slot floor spine with the chosen sections attached (all nine by default).
 
     Sections join on ``(property, gamingday)``, or on ``gamingday`` alone when
-    ``pooled``; NULL keys never match.  With ``fill`` the attached measures
-    are zero-filled; spine measures are never filled.
+    ``pooled``; NULL keys never match.  Sections that come from the same
+    aggregation are attached with one join.  Attached measures are NULL
+    where a section has no row, or zero with ``fill``; spine measures are
+    never filled.
     """
     names = list(S.SECTION_NAMES if names is None else names)
-    if spine is None:
-        machine = S.machine_floor_measures(src, S.section_keys(False))
-        spine = S._slot_floor_from(machine, S.section_keys(False))
-        shared = machine if not pooled else None
+    wanted_cols = [c for c, _, sec in SECTION_COLUMNS if sec in names]
+    if spine is None and not pooled:
+        out = S.spine_with_hybrid(src)
+        if "hybrid_floor_daily" not in names:
+            out = out.select(*SPINE_COLUMNS)
     else:
-        shared = None
-    sections = S.all_sections(src, pooled=pooled, machine=shared)
-    out = spine
-    for name in names:
-        sec = sections[name]
-        out = join_by_day(out, sec) if pooled else join_by_property_day(out, sec)
-    wanted = [c for c, _, sec in SECTION_COLUMNS if sec in names]
-    out = out.select(*SPINE_COLUMNS, *wanted)
+        out = spine if spine is not None else S.slot_floor_daily(src)
+    for frame, _ in S.section_groups(src, pooled, [n for n in names if pooled or n != "hybrid_floor_daily"]):
+        out = join_by_day(out, frame) if pooled else join_by_property_day(out, frame)
+    out = out.select(*SPINE_COLUMNS, *wanted_cols)
     if fill:
         out = zero_fill(out, {c: t for c, t, sec in SECTION_COLUMNS if sec in names})
     return out

@@ -398,3 +398,90 @@ def all_sections(src: FloorSources, pooled: bool = False,
         "poker_daily": _poker_from(lg, keys),
         "signups_daily": signups_daily(src, pooled),
     }
+
+
+# ---------------------------------------------------------------------------
+# Section groups: one frame per shared aggregation, for attaching to the spine
+# ---------------------------------------------------------------------------
+
+def _gated(present: Column, cols: dict[str, Column]) -> list[Column]:
+    """Section columns that are NULL where the section has no row for the key."""
+    return [F.when(present, c).alias(name) for name, c in cols.items()]
+
+
+def _hybrid_cols() -> dict[str, Column]:
+    return {
+        "hybridunits": F.coalesce(F.col("hyb_units"), F.lit(0)).cast(COUNT_OUT),
+        "prophybridestcashdrop": F.col("hyb_ecd").cast(MONEY_OUT),
+        "prophybridwin": (F.col("hyb_ci") - F.col("hyb_co") - F.col("hyb_jp")).cast(MONEY_OUT),
+    }
+
+
+def section_groups(src: FloorSources, pooled: bool, names: Sequence[str]) -> list[tuple[DataFrame, list[str]]]:
+    """Frames to attach to the spine, each from one aggregation, with the sections they carry.
+
+    Sections computed from the same aggregation travel in one frame, so the
+    report joins each feed's result once.  A section's columns are NULL on
+    keys where that section has no row.
+    """
+    keys = section_keys(pooled)
+    wanted = set(names)
+    groups: list[tuple[DataFrame, list[str]]] = []
+    if wanted & {"carded_slot_daily", "carded_hybrid_daily"}:
+        cm = carded_machine_measures(src, keys)
+        cols = []
+        if "carded_slot_daily" in wanted:
+            cols += _gated(F.col("slot_present") > 0, {c: F.col(c) for c in _SLOT_OUT})
+        if "carded_hybrid_daily" in wanted:
+            cols += _gated(F.col("hyb_present") > 0, {c: F.col(c) for c in _HYB_OUT})
+        groups.append((cm.select(*keys, *cols), sorted(wanted & {"carded_slot_daily", "carded_hybrid_daily"})))
+    if wanted & {"carded_table_daily", "carded_total_daily"}:
+        cp = carded_patron_measures(src, keys)
+        cols = []
+        if "carded_table_daily" in wanted:
+            cols += _gated(F.col("tbl_present") > 0, {c: F.col(c) for c in _TABLE_OUT})
+        if "carded_total_daily" in wanted:
+            cols += _gated(F.col("tot_present") > 0, {c: F.col(c) for c in _TOTAL_OUT})
+        groups.append((cp.select(*keys, *cols), sorted(wanted & {"carded_table_daily", "carded_total_daily"})))
+    if wanted & {"table_games_daily", "poker_daily"}:
+        lg = ledger_measures(src, keys)
+        cols = []
+        if "table_games_daily" in wanted:
+            drop, win = _ledger_win(lambda c: F.col(f"tbl_{c}"))
+            cols += _gated(F.col("tbl_rows") > 0, {"proptabledrop": drop.cast(MONEY_OUT),
+                                                    "proptablegrosswin": win.cast(MONEY_OUT),
+                                                    "tablempl": F.col("tbl_mpl").cast(MONEY_OUT)})
+        if "poker_daily" in wanted:
+            _, win = _ledger_win(lambda c: F.col(f"pk_{c}"))
+            cols += _gated(F.col("pk_rows") > 0, {"proppokerwin": win.cast(MONEY_OUT)})
+        groups.append((lg.select(*keys, *cols), sorted(wanted & {"table_games_daily", "poker_daily"})))
+    if "hybrid_floor_daily" in wanted and pooled:
+        groups.append((hybrid_floor_daily(src, pooled=True), ["hybrid_floor_daily"]))
+    if "free_play_daily" in wanted:
+        groups.append((free_play_daily(src, pooled), ["free_play_daily"]))
+    if "signups_daily" in wanted:
+        groups.append((signups_daily(src, pooled), ["signups_daily"]))
+    return groups
+
+
+def spine_with_hybrid(src: FloorSources) -> DataFrame:
+    """The slot floor spine carrying the hybrid floor columns of the same key.
+
+    Both come from one aggregation of ``device_day``; the hybrid columns are
+    NULL where the key has no hybrid row, and on NULL keys, which a join
+    of the two sections would never match.
+    """
+    keys = section_keys(False)
+    m = machine_floor_measures(src, keys)
+    spine = _slot_floor_from_cols(m)
+    matched = (F.col("hyb_rows") > 0) & F.col("property").isNotNull() & F.col("gamingday").isNotNull()
+    return m.where(F.col("slot_rows") > 0).select(*keys, *spine, *_gated(matched, _hybrid_cols()))
+
+
+def _slot_floor_from_cols(measures: DataFrame) -> list[Column]:
+    return [
+        F.coalesce(F.col("slot_units"), F.lit(0)).cast(COUNT_OUT).alias("slotunits"),
+        F.col("slot_ci").cast(MONEY_OUT).alias("propslotci"),
+        (F.col("slot_ci") - F.col("slot_co") - F.col("slot_jp")).cast(MONEY_OUT).alias("propslotgrosswin"),
+        F.col("slot_ecd").cast(MONEY_OUT).alias("propslotestcashdrop"),
+    ]
