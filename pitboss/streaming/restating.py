@@ -59,14 +59,17 @@ def _landing(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Everything landed so far for one feed, with its declared columns."""
+def read_landed(spark: SparkSession, root: str, name: str, batch_id: int | None = None) -> DataFrame:
+    """Rows landed so far for one feed (or by one batch), with the declared columns."""
     schema = SCHEMAS[name]
+    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType(), True)])
     try:
-        full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType(), True)])
-        return spark.read.schema(full).parquet(_landing(root, name)).select(*schema.fieldNames())
+        df = spark.read.schema(full).parquet(_landing(root, name))
     except AnalysisException:
         return spark.createDataFrame([], schema)
+    if batch_id is not None:
+        df = df.where(F.col("batch_id") == F.lit(batch_id))
+    return df.select(*schema.fieldNames())
 
 
 class DayRestater:
@@ -95,8 +98,7 @@ class DayRestater:
                 rows = (batch.where(F.col(FEED_COLUMN) == F.lit(name)).select(*cols)
                         .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
                 rows.write.mode("overwrite").partitionBy("batch_id").parquet(_landing(self.landing, name))
-                landed = (spark.read.parquet(_landing(self.landing, name))
-                          .where(F.col("batch_id") == F.lit(batch_id)))
+                landed = read_landed(spark, self.landing, name, batch_id)
                 touched.append(landed.select(day_column(name).alias("gamingday")))
         finally:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
