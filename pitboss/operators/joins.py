@@ -9,10 +9,12 @@ repeated join exactly while the join input stays one row per id and the
 fact side is never fanned out.
 
 Gaming zones are a fixed list of a few dozen rows, so they are always
-broadcast.  Devices and patrons grow with the business; they are left to the
-planner, which broadcasts them when their measured size is under
-``spark.sql.autoBroadcastJoinThreshold`` (checked again at run time by
-adaptive execution) and uses a shuffled join otherwise.
+broadcast.  Devices and patrons grow with the business: their one-row-per-id
+tables are broadcast only after counting the dimension rows they come from
+(:func:`broadcast_if_bounded`); beyond the limit the join is left to a
+shuffled join, where adaptive execution splits skewed partitions.  Deciding
+before the fact side runs matters at scale: a join converted to broadcast at
+run time has already written the fact side's shuffle.
 """
 
 from __future__ import annotations
@@ -26,6 +28,20 @@ from pitboss.functions.columns import in_values, not_in_values, passes_name_test
 from pitboss.functions.rules import DEFAULT_RULES, FloorRules
 
 
+# Largest dimension, in rows, whose one-row-per-id table is broadcast: about
+# 2 million ids of a few longs each stay well under 100 MB per executor.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_bounded(df: DataFrame, bound_rows: int, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast when it can hold at most ``max_rows`` rows.
+
+    ``bound_rows`` is a proven upper bound on ``df``'s rows, such as the row
+    count of the dimension it was aggregated from.
+    """
+    return F.broadcast(df) if bound_rows <= max_rows else df
+
+
 def attach_zone(fact: DataFrame, device: DataFrame, zone: DataFrame) -> DataFrame:
     """Fact rows labelled with ``zone_id`` and ``zone_name`` through their device.
 

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitboss.functions.columns import gaming_day, in_values, passes_name_test, rate_multiplier
-from pitboss.operators.joins import device_zone_classes, named_patron_counts
+from pitboss.operators.joins import broadcast_if_bounded, device_zone_classes, named_patron_counts
 from pitboss.sources.tables import FloorSources
 
 MONEY_OUT = "decimal(38,2)"
@@ -64,7 +64,8 @@ def machine_floor_measures(src: FloorSources, keys: Sequence[str]) -> DataFrame:
     """
     meters = src.device_day.select("property", "year", "month", "day", "device_id", "asset_num",
                                    "play_count", "coin_in", "coin_out", "jackpot", "est_cash_drop")
-    classes = device_zone_classes(src.device, src.gaming_zone, src.rules)
+    classes = broadcast_if_bounded(device_zone_classes(src.device, src.gaming_zone, src.rules),
+                                   src.device_rows)
     rows = meters.join(classes, "device_id").withColumn("gamingday", gaming_day())
     slot = (F.col("play_count") >= 0) & (F.col("slot_links") > 0)
     hyb = (F.col("play_count") > 0) & (F.col("hybrid_links") > 0)
@@ -163,7 +164,7 @@ def carded_machine_measures(src: FloorSources, keys: Sequence[str]) -> DataFrame
                        & in_values("device_type", r.slot_device_types))
                 .select("property", "year", "month", "day", "patron_id", "device_id",
                         "seconds", "cash_buy_in", "total_buy_in", "walk_with"))
-    classes = device_zone_classes(src.device, src.gaming_zone, r)
+    classes = broadcast_if_bounded(device_zone_classes(src.device, src.gaming_zone, r), src.device_rows)
     linked = sessions.join(classes, "device_id").withColumn("gamingday", gaming_day())
     per_patron = (linked
                   .withColumn("slot_w", F.col("slot_links").cast("int"))
@@ -237,7 +238,8 @@ def carded_patron_measures(src: FloorSources, keys: Sequence[str]) -> DataFrame:
                   .groupBy(*keys, "patron_id")
                   .agg(*_session_sums("tbl", table), *_session_sums("tot", total))
                   .where((F.col("tbl_rows") > 0) | (F.col("tot_rows") > 0)))
-    named = per_patron.join(named_patron_counts(src.patron, r), "patron_id")
+    names = broadcast_if_bounded(named_patron_counts(src.patron, r), src.patron_rows)
+    named = per_patron.join(names, "patron_id")
     w = F.col("name_links")
     return named.groupBy(*keys).agg(
         F.count(F.when(F.col("tbl_rows") > 0, 1)).alias("tbl_present"),

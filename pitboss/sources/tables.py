@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, replace
+from functools import cached_property
 from os import path as _path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -110,6 +111,16 @@ class FloorSources:
     table_shift: DataFrame
     rules: FloorRules = DEFAULT_RULES
 
+    @cached_property
+    def device_rows(self) -> int:
+        """Rows of the device dimension: a bound on the device-to-zone table's size."""
+        return self.device.count()
+
+    @cached_property
+    def patron_rows(self) -> int:
+        """Rows of the patron dimension: a bound on the named-patron table's size."""
+        return self.patron.count()
+
     def facts(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in FACT_TABLES}
 
