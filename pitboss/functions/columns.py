@@ -15,13 +15,27 @@ from pyspark.sql import functions as F
 from pitboss.functions.rules import DEFAULT_RULES, FloorRules
 
 
-def gaming_day(year: str = "year", month: str = "month", day: str = "day") -> Column:
+def _col(c: str | Column) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def date_from_parts(year: str | Column, month: str | Column, day: str | Column) -> Column:
     """One date from integer parts; NULL when any part is NULL.
 
     An impossible date (30 February) raises under ANSI mode rather than
     turning into NULL, because it means the feed is broken.
     """
-    return F.make_date(F.col(year), F.col(month), F.col(day))
+    return F.make_date(_col(year), _col(month), _col(day))
+
+
+def gaming_day(year: str = "year", month: str = "month", day: str = "day") -> Column:
+    """The gaming day of a fact row from its year, month and day parts."""
+    return date_from_parts(year, month, day)
+
+
+def date_to_parts(col: str | Column) -> tuple[Column, Column, Column]:
+    """Year, month and day of a date as four-, two- and two-digit text."""
+    return date_text_parts(col)
 
 
 def date_text_parts(col: str | Column) -> tuple[Column, Column, Column]:
@@ -39,14 +53,28 @@ def lookback_start(as_of: str | Column, days: int) -> Column:
     return F.date_sub(c, days)
 
 
-def point_rate(site: str | Column = "site_id", rules: FloorRules = DEFAULT_RULES) -> Column:
-    """Points per money unit of a loyalty site; NULL for sites without a rate."""
-    c = F.col(site) if isinstance(site, str) else site
+def lookup_rate(col: str | Column, rates: Mapping[str, int]) -> Column:
+    """The value listed for ``col`` in ``rates`` (exact text match), NULL otherwise."""
+    c = _col(col)
     expr = None
-    for code, rate in rules.site_point_rates.items():
+    for code, rate in rates.items():
         expr = (F.when(c == F.lit(code), F.lit(rate)) if expr is None
                 else expr.when(c == F.lit(code), F.lit(rate)))
-    return expr.cast("bigint")
+    return (expr if expr is not None else F.lit(None)).cast("bigint")
+
+
+def point_rate(site: str | Column = "site_id", rules: FloorRules = DEFAULT_RULES) -> Column:
+    """Points per money unit of a loyalty site; NULL for sites without a rate."""
+    return lookup_rate(site, rules.site_point_rates)
+
+
+def convert_points(points: str | Column, rate: str | Column, extra: str | Column | None = None) -> Column:
+    """Points divided by their rate as an unrounded double, plus an optional credit.
+
+    NULL when any operand is NULL, as in SQL arithmetic.
+    """
+    value = _col(points).cast("double") / _col(rate).cast("double")
+    return value if extra is None else value + _col(extra).cast("double")
 
 
 def rate_multiplier(site: str | Column = "site_id", rules: FloorRules = DEFAULT_RULES) -> tuple[Column, int]:

@@ -57,6 +57,22 @@ def group_by_expression(df: DataFrame, exprs: Mapping[str, Column], aggs: Sequen
     return df.groupBy(*[e.alias(k) for k, e in exprs.items()]).agg(*aggs)
 
 
+def aggregate_with_carry(detail: DataFrame, sections: Sequence[DataFrame], keys: Sequence[str],
+                         aggs: Sequence[Column]) -> DataFrame:
+    """Aggregate detail rows by ``keys`` and carry section values alongside.
+
+    Each section holds at most one row per key, so its values depend only on
+    the key.  Aggregating the detail first and then left-joining the
+    sections gives the same rows as joining the sections to every detail
+    row and grouping on the keys plus all carried values, while the joins
+    only see one row per key.
+    """
+    out = detail.groupBy(*keys).agg(*aggs)
+    for section in sections:
+        out = out.join(section, list(keys), "left")
+    return out
+
+
 def zero_fill(df: DataFrame, cols: Mapping[str, str]) -> DataFrame:
     """Replace NULL with a zero of the column's type in the given columns."""
     return df.select(*[

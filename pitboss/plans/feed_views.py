@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitboss.functions.columns import date_text_parts, gaming_day, lookback_start, point_rate
+from pitboss.functions.columns import (convert_points, date_text_parts, gaming_day, lookback_start,
+                                      point_rate)
 from pitboss.operators import filters as FL
 from pitboss.operators.joins import attach_patron, attach_zone
 from pitboss.sources.schemas import DEVICE_DAY, RATING
@@ -67,9 +68,8 @@ def signup_lookback_dates(src: FloorSources, days: int = 3) -> DataFrame:
 def free_play_row_values(src: FloorSources) -> DataFrame:
     """Per promotional-play row: the site's rate, points as money, and that plus credit."""
     rate = point_rate("site_id", src.rules)
-    value = F.col("points_used").cast("double") / F.col("rate").cast("double")
     return (src.patron_day
             .select("property", gaming_day().alias("gamingday"), "patron_id", "site_id",
                     "points_used", "noncashable_used", rate.alias("rate"))
-            .withColumn("points_value", value)
-            .withColumn("free_play", F.col("points_value") + F.col("noncashable_used").cast("double")))
+            .withColumn("points_value", convert_points("points_used", "rate"))
+            .withColumn("free_play", convert_points("points_used", "rate", "noncashable_used")))

@@ -41,6 +41,18 @@ def replace_table(df: DataFrame, table: str) -> DataFrame:
     return df.sparkSession.table(table)
 
 
+def materialize_report(df: DataFrame, target: str) -> DataFrame:
+    """Store a report and read it back.
+
+    A bare name creates or replaces that catalog table; a path replaces the
+    year/month partitions the rows fall in.
+    """
+    if "/" not in target and ":" not in target:
+        return replace_table(df, target)
+    write_partitions(df, target)
+    return read_stored(df.sparkSession, target)
+
+
 def write_partitions(df: DataFrame, location: str, schema: T.StructType = REPORT_SCHEMA) -> None:
     """Write rows, replacing only the year/month partitions they fall in."""
     spark = df.sparkSession

@@ -56,6 +56,13 @@ def read_feed(spark: SparkSession, location: str, schema: T.StructType, name: st
     return conform(spark.read.parquet(location), schema, name)
 
 
+def scan_source(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
+    """Read a named relation: a catalog table, or Parquet files at a path, checked against ``schema``."""
+    if "/" not in location and ":" not in location and spark.catalog.tableExists(location):
+        return conform(spark.table(location), schema, location)
+    return read_feed(spark, location, schema, location)
+
+
 def feed_location(folder: str, name: str) -> str:
     """Location of a feed inside a folder of Parquet tables."""
     single = _path.join(folder, f"{name}.parquet")
