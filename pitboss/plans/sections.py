@@ -119,154 +119,129 @@ def hybrid_floor_daily(src: FloorSources, pooled: bool = False) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Rated play on machines: rating x device zones -> carded slot, carded hybrid
+# Rated play: rating -> carded slot, carded hybrid, carded table, carded total
 # ---------------------------------------------------------------------------
 
-def _session_sums(prefix: str, cond: Column) -> list[Column]:
+_SLOT_OUT = ["cardedslottrips", "cardedslotsec", "cardedslotci", "cardedslotgrosswin"]
+_HYB_OUT = ["cardedhybridtrips", "cardedhybridsec", "cardedhybridcashdrop", "cardedhybridwin"]
+_TABLE_OUT = ["cardedtabletrips", "cardedtablesec", "cardedtabledrop", "cardedtablegrosswin"]
+_TOTAL_OUT = ["cardedtotaltrips", "cardedtotalsec", "cardedtotalgrosswin"]
+
+_CARDED = {
+    "carded_slot_daily": ("slot", _SLOT_OUT),
+    "carded_hybrid_daily": ("hyb", _HYB_OUT),
+    "carded_table_daily": ("tbl", _TABLE_OUT),
+    "carded_total_daily": ("tot", _TOTAL_OUT),
+}
+
+
+def _session_sums(prefix: str, weight: Column) -> list[Column]:
+    """Per-patron sums of one section; ``weight`` is NULL on rows the section does not keep."""
     return [
-        F.count(F.when(cond, 1)).alias(f"{prefix}_rows"),
-        F.sum(F.when(cond, F.col("seconds"))).alias(f"{prefix}_sec"),
-        F.sum(F.when(cond, F.col("cash_buy_in"))).alias(f"{prefix}_cash"),
-        F.sum(F.when(cond, F.col("total_buy_in"))).alias(f"{prefix}_buy"),
-        F.sum(F.when(cond, F.col("walk_with"))).alias(f"{prefix}_walk"),
+        F.sum(weight).alias(f"{prefix}_rows"),
+        F.sum(F.col("seconds") * weight).alias(f"{prefix}_sec"),
+        F.sum(F.col("cash_buy_in") * weight).alias(f"{prefix}_cash"),
+        F.sum(F.col("total_buy_in") * weight).alias(f"{prefix}_buy"),
+        F.sum(F.col("walk_with") * weight).alias(f"{prefix}_walk"),
     ]
 
 
-def _session_rollup(prefix: str, weight: Column, out: Sequence[str]) -> list[Column]:
+def _session_rollup(prefix: str, present: Column, weight: Column, out: Sequence[str]) -> list[Column]:
     """Second step of a carded section: patrons, seconds, cash and win per key."""
-    present = F.col(f"{prefix}_rows") > 0
-
     def wsum(name: str) -> Column:
         return F.sum(F.when(present, F.col(f"{prefix}_{name}") * weight))
 
-    trips, sec, cash, win = out
-    cols = [
-        F.count(F.when(present, 1)).cast(COUNT_OUT).alias(trips),
-        wsum("sec").cast(COUNT_OUT).alias(sec),
-    ]
-    if cash:
-        cols.append(wsum("cash").cast(MONEY_OUT).alias(cash))
-    cols.append((wsum("buy") - wsum("walk")).cast(MONEY_OUT).alias(win))
+    trips, sec = out[0], out[1]
+    cols = [F.count(F.when(present, 1)).cast(COUNT_OUT).alias(trips),
+            wsum("sec").cast(COUNT_OUT).alias(sec)]
+    if len(out) == 4:
+        cols.append(wsum("cash").cast(MONEY_OUT).alias(out[2]))
+    cols.append((wsum("buy") - wsum("walk")).cast(MONEY_OUT).alias(out[-1]))
     return cols
 
 
-def carded_machine_measures(src: FloorSources, keys: Sequence[str]) -> DataFrame:
-    """Carded slot and hybrid play per key from one pass over ``rating``.
+def rated_play_measures(src: FloorSources, keys: Sequence[str]) -> DataFrame:
+    """The four carded sections per key from one pass over ``rating``.
+
+    Kept sessions are closed, on device types 1 to 3, with a patron id:
 
-    Sessions are closed, carded (patron not NULL, not the house) on device
-    types 1 or 2.  Each session joins its device's zone classes; a device
-    linked to several zones counts once per link.
+    * slot and hybrid: device type 1 or 2, patron not the house, weighted by
+      the device's non-hybrid or hybrid zone links (a left join to the
+      one-row-per-device zone table);
+    * table: device type 3, game not NULL and not poker, house patron kept;
+    * total: any of the three device types and games, patron not the house.
+
+    Sessions are summed per key and patron first, so the house patron's many
+    sessions collapse before any shuffle; the per-patron rows then join the
+    table of patrons with real names (table and total need one), and the
+    second step counts patron rows as distinct patrons.  ``*_present`` marks
+    keys where a section has at least one kept session.
     """
     r = src.rules
+    classes = broadcast_if_bounded(device_zone_classes(src.device, src.gaming_zone, r), src.device_rows)
     sessions = (src.rating
                 .where((F.col("status") == F.lit(r.closed_status))
-                       & (F.col("patron_id") != F.lit(r.house_patron))
-                       & in_values("device_type", r.slot_device_types))
-                .select("property", "year", "month", "day", "patron_id", "device_id",
-                        "seconds", "cash_buy_in", "total_buy_in", "walk_with"))
-    classes = broadcast_if_bounded(device_zone_classes(src.device, src.gaming_zone, r), src.device_rows)
-    linked = sessions.join(classes, "device_id").withColumn("gamingday", gaming_day())
-    per_patron = (linked
-                  .withColumn("slot_w", F.col("slot_links").cast("int"))
-                  .withColumn("hyb_w", F.col("hybrid_links").cast("int"))
-                  .groupBy(*keys, "patron_id")
-                  .agg(*_weighted_session_sums("slot", "slot_w"), *_weighted_session_sums("hyb", "hyb_w")))
+                       & in_values("device_type", r.rated_device_types)
+                       & F.col("patron_id").isNotNull())
+                .select("property", "year", "month", "day", "patron_id", "device_id", "device_type",
+                        "game_id", "seconds", "cash_buy_in", "total_buy_in", "walk_with")
+                .join(classes, "device_id", "left")
+                .withColumn("gamingday", gaming_day()))
+    carded = F.col("patron_id") != F.lit(r.house_patron)
+    machine = in_values("device_type", r.slot_device_types) & carded
+    table = in_values("device_type", r.table_device_types) & (
+        F.col("game_id").isNotNull() & (F.col("game_id") != F.lit(r.poker_game)))
     one = F.lit(1)
-    return per_patron.groupBy(*keys).agg(
-        F.count(F.when(F.col("slot_rows") > 0, 1)).alias("slot_present"),
-        F.count(F.when(F.col("hyb_rows") > 0, 1)).alias("hyb_present"),
-        *_session_rollup("slot", one, ("cardedslottrips", "cardedslotsec", "cardedslotci",
-                                       "cardedslotgrosswin")),
-        *_session_rollup("hyb", one, ("cardedhybridtrips", "cardedhybridsec", "cardedhybridcashdrop",
-                                      "cardedhybridwin")),
-    )
-
-
-def _weighted_session_sums(prefix: str, weight: str) -> list[Column]:
-    present = F.col(weight) > 0
-    w = F.col(weight)
-    return [
-        F.sum(F.when(present, w)).alias(f"{prefix}_rows"),
-        F.sum(F.when(present, F.col("seconds") * w)).alias(f"{prefix}_sec"),
-        F.sum(F.when(present, F.col("cash_buy_in") * w)).alias(f"{prefix}_cash"),
-        F.sum(F.when(present, F.col("total_buy_in") * w)).alias(f"{prefix}_buy"),
-        F.sum(F.when(present, F.col("walk_with") * w)).alias(f"{prefix}_walk"),
-    ]
+    weights = {
+        "slot": F.when(machine & (F.col("slot_links") > 0), F.col("slot_links").cast("int")),
+        "hyb": F.when(machine & (F.col("hybrid_links") > 0), F.col("hybrid_links").cast("int")),
+        "tbl": F.when(table, one),
+        "tot": F.when(carded, one),
+    }
+    per_patron = (sessions.groupBy(*keys, "patron_id")
+                  .agg(*[c for prefix, w in weights.items() for c in _session_sums(prefix, w)]))
+    names = broadcast_if_bounded(named_patron_counts(src.patron, r), src.patron_rows)
+    per_patron = per_patron.join(names, "patron_id", "left")
+    named = F.col("name_links") > 0
+    presence = {
+        "slot": F.col("slot_rows") > 0,
+        "hyb": F.col("hyb_rows") > 0,
+        "tbl": (F.col("tbl_rows") > 0) & named,
+        "tot": (F.col("tot_rows") > 0) & named,
+    }
+    weight = {"slot": one, "hyb": one, "tbl": F.col("name_links"), "tot": F.col("name_links")}
+    aggs = []
+    for name, (prefix, out) in _CARDED.items():
+        aggs.append(F.count(F.when(presence[prefix], 1)).alias(f"{prefix}_present"))
+        aggs += _session_rollup(prefix, presence[prefix], weight[prefix], out)
+    return per_patron.groupBy(*keys).agg(*aggs)
 
 
-_SLOT_OUT = ["cardedslottrips", "cardedslotsec", "cardedslotci", "cardedslotgrosswin"]
-_HYB_OUT = ["cardedhybridtrips", "cardedhybridsec", "cardedhybridcashdrop", "cardedhybridwin"]
+def _carded_section(src: FloorSources, name: str, pooled: bool) -> DataFrame:
+    keys = section_keys(pooled)
+    prefix, out = _CARDED[name]
+    m = rated_play_measures(src, keys)
+    return m.where(F.col(f"{prefix}_present") > 0).select(*keys, *out)
 
 
 def carded_slot_daily(src: FloorSources, pooled: bool = False) -> DataFrame:
     """Rated slot play: distinct patrons, seconds, cash buy-in and win on non-hybrid machines."""
-    keys = section_keys(pooled)
-    m = carded_machine_measures(src, keys)
-    return m.where(F.col("slot_present") > 0).select(*keys, *_SLOT_OUT)
+    return _carded_section(src, "carded_slot_daily", pooled)
 
 
 def carded_hybrid_daily(src: FloorSources, pooled: bool = False) -> DataFrame:
     """Rated play on hybrid-zone machines."""
-    keys = section_keys(pooled)
-    m = carded_machine_measures(src, keys)
-    return m.where(F.col("hyb_present") > 0).select(*keys, *_HYB_OUT)
-
-
-# ---------------------------------------------------------------------------
-# Rated play by named patron: rating x patron -> carded table, carded total
-# ---------------------------------------------------------------------------
-
-def carded_patron_measures(src: FloorSources, keys: Sequence[str]) -> DataFrame:
-    """Carded table and carded total play per key from one pass over ``rating``.
-
-    Table: device type 3, game not NULL and not poker; the house patron is
-    kept.  Total: device types 1 to 3, any game, patron not the house.  Both
-    need a patron row whose last name passes the name test.  Sessions are
-    summed per key and patron before the patron join, so the join reads one
-    row per patron and day rather than every session.
-    """
-    r = src.rules
-    table = in_values("device_type", r.table_device_types) & (
-        F.col("game_id").isNotNull() & (F.col("game_id") != F.lit(r.poker_game)))
-    total = F.col("patron_id") != F.lit(r.house_patron)
-    sessions = (src.rating
-                .where((F.col("status") == F.lit(r.closed_status))
-                       & in_values("device_type", r.rated_device_types)
-                       & F.col("patron_id").isNotNull())
-                .withColumn("gamingday", gaming_day()))
-    per_patron = (sessions
-                  .groupBy(*keys, "patron_id")
-                  .agg(*_session_sums("tbl", table), *_session_sums("tot", total))
-                  .where((F.col("tbl_rows") > 0) | (F.col("tot_rows") > 0)))
-    names = broadcast_if_bounded(named_patron_counts(src.patron, r), src.patron_rows)
-    named = per_patron.join(names, "patron_id")
-    w = F.col("name_links")
-    return named.groupBy(*keys).agg(
-        F.count(F.when(F.col("tbl_rows") > 0, 1)).alias("tbl_present"),
-        F.count(F.when(F.col("tot_rows") > 0, 1)).alias("tot_present"),
-        *_session_rollup("tbl", w, ("cardedtabletrips", "cardedtablesec", "cardedtabledrop",
-                                    "cardedtablegrosswin")),
-        *_session_rollup("tot", w, ("cardedtotaltrips", "cardedtotalsec", None,
-                                    "cardedtotalgrosswin")),
-    )
-
-
-_TABLE_OUT = ["cardedtabletrips", "cardedtablesec", "cardedtabledrop", "cardedtablegrosswin"]
-_TOTAL_OUT = ["cardedtotaltrips", "cardedtotalsec", "cardedtotalgrosswin"]
+    return _carded_section(src, "carded_hybrid_daily", pooled)
 
 
 def carded_table_daily(src: FloorSources, pooled: bool = False) -> DataFrame:
     """Rated table play, poker excluded, for patrons with real names."""
-    keys = section_keys(pooled)
-    m = carded_patron_measures(src, keys)
-    return m.where(F.col("tbl_present") > 0).select(*keys, *_TABLE_OUT)
+    return _carded_section(src, "carded_table_daily", pooled)
 
 
 def carded_total_daily(src: FloorSources, pooled: bool = False) -> DataFrame:
     """All rated play (slot, hybrid, table, poker) for named, carded patrons."""
-    keys = section_keys(pooled)
-    m = carded_patron_measures(src, keys)
-    return m.where(F.col("tot_present") > 0).select(*keys, *_TOTAL_OUT)
+    return _carded_section(src, "carded_total_daily", pooled)
 
 
 # ---------------------------------------------------------------------------
@@ -386,20 +361,18 @@ def all_sections(src: FloorSources, pooled: bool = False,
     """
     keys = section_keys(pooled)
     machine = machine if machine is not None else machine_floor_measures(src, keys)
-    cm = carded_machine_measures(src, keys)
-    cp = carded_patron_measures(src, keys)
+    rated = rated_play_measures(src, keys)
     lg = ledger_measures(src, keys)
-    return {
-        "carded_slot_daily": cm.where(F.col("slot_present") > 0).select(*keys, *_SLOT_OUT),
+    out = {name: rated.where(F.col(f"{prefix}_present") > 0).select(*keys, *cols)
+           for name, (prefix, cols) in _CARDED.items()}
+    out.update({
         "free_play_daily": free_play_daily(src, pooled),
         "table_games_daily": _table_games_from(lg, keys),
-        "carded_table_daily": cp.where(F.col("tbl_present") > 0).select(*keys, *_TABLE_OUT),
         "hybrid_floor_daily": _hybrid_floor_from(machine, keys),
-        "carded_hybrid_daily": cm.where(F.col("hyb_present") > 0).select(*keys, *_HYB_OUT),
-        "carded_total_daily": cp.where(F.col("tot_present") > 0).select(*keys, *_TOTAL_OUT),
         "poker_daily": _poker_from(lg, keys),
         "signups_daily": signups_daily(src, pooled),
-    }
+    })
+    return {name: out[name] for name in SECTION_NAMES}
 
 
 # ---------------------------------------------------------------------------
@@ -429,22 +402,14 @@ def section_groups(src: FloorSources, pooled: bool, names: Sequence[str]) -> lis
     keys = section_keys(pooled)
     wanted = set(names)
     groups: list[tuple[DataFrame, list[str]]] = []
-    if wanted & {"carded_slot_daily", "carded_hybrid_daily"}:
-        cm = carded_machine_measures(src, keys)
-        cols = []
-        if "carded_slot_daily" in wanted:
-            cols += _gated(F.col("slot_present") > 0, {c: F.col(c) for c in _SLOT_OUT})
-        if "carded_hybrid_daily" in wanted:
-            cols += _gated(F.col("hyb_present") > 0, {c: F.col(c) for c in _HYB_OUT})
-        groups.append((cm.select(*keys, *cols), sorted(wanted & {"carded_slot_daily", "carded_hybrid_daily"})))
-    if wanted & {"carded_table_daily", "carded_total_daily"}:
-        cp = carded_patron_measures(src, keys)
+    carded = [n for n in _CARDED if n in wanted]
+    if carded:
+        rated = rated_play_measures(src, keys)
         cols = []
-        if "carded_table_daily" in wanted:
-            cols += _gated(F.col("tbl_present") > 0, {c: F.col(c) for c in _TABLE_OUT})
-        if "carded_total_daily" in wanted:
-            cols += _gated(F.col("tot_present") > 0, {c: F.col(c) for c in _TOTAL_OUT})
-        groups.append((cp.select(*keys, *cols), sorted(wanted & {"carded_table_daily", "carded_total_daily"})))
+        for name in carded:
+            prefix, out = _CARDED[name]
+            cols += _gated(F.col(f"{prefix}_present") > 0, {c: F.col(c) for c in out})
+        groups.append((rated.select(*keys, *cols), carded))
     if wanted & {"table_games_daily", "poker_daily"}:
         lg = ledger_measures(src, keys)
         cols = []

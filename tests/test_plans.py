@@ -41,8 +41,7 @@ def test_each_fact_feed_scanned_once_in_daily_report(src):
     rating_scans = [s for s in scans if "walk_with" in s]
     ledger_scans = [s for s in scans if "closer_adj" in s]
     meter_scans = [s for s in scans if "est_cash_drop" in s]
-    assert len(rating_scans) == 2, "one scan for machine play and one for named-patron play"
-    assert len(ledger_scans) == 1 and len(meter_scans) == 1
+    assert len(rating_scans) == 1 and len(ledger_scans) == 1 and len(meter_scans) == 1
 
 
 def test_filters_and_pruning_reach_the_rating_scan(src):
