@@ -90,13 +90,15 @@ def compose_sections(src: FloorSources, names: Sequence[str] | None = None,
     """
     names = list(S.SECTION_NAMES if names is None else names)
     wanted_cols = [c for c, _, sec in SECTION_COLUMNS if sec in names]
-    if spine is None and not pooled:
-        out = S.spine_with_hybrid(src)
-        if "hybrid_floor_daily" not in names:
+    carried = spine is None and "hybrid_floor_daily" in names
+    if spine is None:
+        out = S.spine_with_pooled_hybrid(src) if pooled else S.spine_with_hybrid(src)
+        if not carried:
             out = out.select(*SPINE_COLUMNS)
     else:
-        out = spine if spine is not None else S.slot_floor_daily(src)
-    for frame, _ in S.section_groups(src, pooled, [n for n in names if pooled or n != "hybrid_floor_daily"]):
+        out = spine
+    chosen = [n for n in names if not (carried and n == "hybrid_floor_daily")]
+    for frame, _ in S.section_groups(src, pooled, chosen):
         out = join_by_day(out, frame) if pooled else join_by_property_day(out, frame)
     out = out.select(*SPINE_COLUMNS, *wanted_cols)
     if fill:
@@ -114,12 +116,14 @@ def pooled_report(src: FloorSources, min_year: int = 2019) -> DataFrame:
 
     The year floor applies to machine rows only (NULL year drops).  Section
     inputs are narrowed to days from the floor on as well: they join by
-    day, so earlier days could never match.
+    day, so earlier days could never match.  The spine and the pooled
+    hybrid floor come from one pass over the machine rows: every row of a
+    day from the floor on has ``year >= min_year``, so each kept day's
+    hybrid totals are complete.
     """
-    spine_src = src.with_facts(device_day=src.device_day.where(F.col("year") >= F.lit(min_year)))
-    spine = S.slot_floor_daily(spine_src)
-    section_src = src.for_days(dt.date(min_year, 1, 1), None)
-    return order_by_day(compose_sections(section_src, pooled=True, spine=spine, fill=True))
+    section_src = src.for_days(dt.date(min_year, 1, 1), None).with_facts(
+        device_day=src.device_day.where(F.col("year") >= F.lit(min_year)))
+    return order_by_day(compose_sections(section_src, pooled=True, fill=True))
 
 
 def today_utc() -> dt.date:

@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitboss.functions.columns import gaming_day, in_values, passes_name_test, rate_multiplier
@@ -82,6 +82,28 @@ def machine_floor_measures(src: FloorSources, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*aggs)
 
 
+_HYB_SUMS = ("hyb_rows", "hyb_units", "hyb_ci", "hyb_co", "hyb_jp", "hyb_ecd")
+
+
+def spine_with_pooled_hybrid(src: FloorSources) -> DataFrame:
+    """The slot spine carrying the all-property hybrid floor of its day, from one pass.
+
+    Hybrid floor measures are plain sums and counts, so the all-property
+    value of a day is the sum of the per-property ones; a window over the
+    per-property aggregation (a few rows per day) adds them up without a
+    second scan of the machine meters.  NULL days carry NULL, as a join on
+    the day would never match them.
+    """
+    keys = section_keys(False)
+    m = machine_floor_measures(src, keys)
+    day = Window.partitionBy("gamingday")
+    pooled = m.select(*keys, "slot_rows", "slot_units", "slot_ci", "slot_co", "slot_jp", "slot_ecd",
+                      *[F.sum(c).over(day).alias(c) for c in _HYB_SUMS])
+    matched = (F.col("hyb_rows") > 0) & F.col("gamingday").isNotNull()
+    return pooled.where(F.col("slot_rows") > 0).select(
+        *keys, *_slot_floor_from_cols(pooled), *_gated(matched, _hybrid_cols()))
+
+
 def _slot_floor_from(measures: DataFrame, keys: Sequence[str]) -> DataFrame:
     return measures.where(F.col("slot_rows") > 0).select(
         *keys,

@@ -29,10 +29,11 @@ def src(spark, sf0001):
 @pytest.mark.parametrize("build", [daily_report, pooled_report,
                                    lambda s: recent_report(s, dt.date(2019, 9, 1))])
 def test_no_python_no_cartesian_no_expand(src, build):
-    plan = plan_of(build(src))
+    plan = plan_of(build(src)).split("== Initial Plan ==")[0]
     for bad in ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "CartesianProduct",
-                "BroadcastNestedLoopJoin", "Expand"):
+                "BroadcastNestedLoopJoin"):
         assert bad not in plan, bad
+    assert not re.findall(r"\bExpand \[", plan)
 
 
 def test_each_fact_feed_scanned_once_in_daily_report(src):
@@ -56,3 +57,12 @@ def test_recent_report_pushes_a_year_bound_to_every_fact_scan(src):
     plan = plan_of(recent_report(src, dt.date(2019, 9, 1), 3))
     scans = [line for line in plan.split("\n") if "FileScan parquet" in line and "year#" in line]
     assert scans and all("GreaterThanOrEqual(year,2019)" in line for line in scans)
+
+
+def test_pooled_report_reads_machine_meters_once(src):
+    df = pooled_report(src)
+    df.collect()
+    plan = plan_of(df).split("== Initial Plan ==")[0]
+    scans = re.findall(r"FileScan parquet \[([^\]]*)\]", plan)
+    assert len([s for s in scans if "est_cash_drop" in s]) == 1
+    assert len([s for s in scans if "walk_with" in s]) == 1
