@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitboss.plans import sections as S
@@ -123,16 +123,47 @@ def source_row_audit(src: FloorSources, grace_days: int = 2) -> DataFrame:
     return _union(out)
 
 
+def _present_sections(frame: DataFrame, flags: dict[str, Column]) -> DataFrame:
+    """One ``(section, property, gamingday)`` row per key and section with a kept row.
+
+    All flags of one aggregation are unpivoted in a single pass, so the
+    aggregation is computed once however many sections it carries.
+    """
+    keys = list(REPORT_KEYS)
+    wide = frame.select(*keys, *[c.cast("boolean").alias(name) for name, c in flags.items()])
+    long = wide.unpivot(keys, list(flags), "section", "present")
+    return long.where(F.col("present")).select("section", *keys)
+
+
 def unreported_activity_days(src: FloorSources) -> DataFrame:
-    """Section rows whose property and day have no slot floor row, so the report drops them."""
+    """Section rows whose property and day have no slot floor row, so the report drops them.
+
+    Each feed's aggregation yields presence flags for its sections (and the
+    spine) in one pass; a window over the key then tells which keys lack a
+    slot floor row.
+    """
     keys = list(REPORT_KEYS)
     machine = S.machine_floor_measures(src, keys)
-    spine = S._slot_floor_from(machine, keys).select(*keys)
-    sections = S.all_sections(src, machine=machine)
-    found = _union([sec.select(F.lit(name).alias("section"), *keys)
-                    for name, sec in sections.items()])
+    rated = S.rated_play_measures(src, keys)
+    ledger = S.ledger_measures(src, keys)
+    spine = "slot_floor_daily"
+    found = _union([
+        _present_sections(machine, {spine: F.col("slot_rows") > 0,
+                                    "hybrid_floor_daily": F.col("hyb_rows") > 0}),
+        _present_sections(rated, {"carded_slot_daily": F.col("slot_present") > 0,
+                                  "carded_table_daily": F.col("tbl_present") > 0,
+                                  "carded_hybrid_daily": F.col("hyb_present") > 0,
+                                  "carded_total_daily": F.col("tot_present") > 0}),
+        _present_sections(ledger, {"table_games_daily": F.col("tbl_rows") > 0,
+                                   "poker_daily": F.col("pk_rows") > 0}),
+        _present_sections(S.free_play_daily(src), {"free_play_daily": F.lit(True)}),
+        _present_sections(S.signups_daily(src), {"signups_daily": F.lit(True)}),
+    ])
     found = found.where(F.col("property").isNotNull() & F.col("gamingday").isNotNull())
-    return found.join(spine, keys, "left_anti").select("section", *keys)
+    on_spine = F.max((F.col("section") == F.lit(spine)).cast("int")).over(Window.partitionBy(*keys))
+    return (found.withColumn("_on_spine", on_spine)
+            .where((F.col("_on_spine") == 0) & (F.col("section") != F.lit(spine)))
+            .select("section", *keys))
 
 
 def _same(a: Column, b: Column, dtype: str) -> Column:
