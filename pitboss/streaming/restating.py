@@ -3,9 +3,9 @@
 Each micro-batch of new fact rows is handled in two idempotent steps:
 
 1. **Land.**  The batch's rows are written to a landing table per feed,
-   partitioned by batch id.  A replayed batch (after a stop or a failed
-   attempt) has the same rows, recorded in the stream's offset log, and
-   replaces its own partition, so nothing is landed twice.
+   partitioned by gaming day and batch id.  A replayed batch (after a stop
+   or a failed attempt) has the same rows, recorded in the stream's offset
+   log, and replaces its own partitions, so nothing is landed twice.
 2. **Restate.**  The gaming days touched by the batch are recomputed from
    everything landed for those days, with the same DataFrame plans as the
    batch report, and upserted into the result table by key.
@@ -59,16 +59,30 @@ def _landing(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def read_landed(spark: SparkSession, root: str, name: str, batch_id: int | None = None) -> DataFrame:
-    """Rows landed so far for one feed (or by one batch), with the declared columns."""
+LANDED_DAY = "landed_day"
+
+
+def read_landed(spark: SparkSession, root: str, name: str, batch_id: int | None = None,
+                days: Sequence[dt.date] | None = None, unknown_day: bool = False) -> DataFrame:
+    """Rows landed for one feed, with the declared columns.
+
+    ``batch_id`` keeps one batch's rows; ``days`` (and ``unknown_day`` for
+    rows without a day) keep those gaming days only, by partition pruning.
+    """
     schema = SCHEMAS[name]
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType(), True)])
+    full = T.StructType(list(schema.fields) + [T.StructField(LANDED_DAY, T.DateType(), True),
+                                               T.StructField("batch_id", T.LongType(), True)])
     try:
         df = spark.read.schema(full).parquet(_landing(root, name))
     except AnalysisException:
         return spark.createDataFrame([], schema)
     if batch_id is not None:
         df = df.where(F.col("batch_id") == F.lit(batch_id))
+    if days is not None:
+        keep = F.col(LANDED_DAY).isin(list(days)) if days else F.lit(False)
+        if unknown_day:
+            keep = keep | F.col(LANDED_DAY).isNull()
+        df = df.where(keep)
     return df.select(*schema.fieldNames())
 
 
@@ -96,19 +110,23 @@ class DayRestater:
             for name in self.feeds:
                 cols = SCHEMAS[name].fieldNames()
                 rows = (batch.where(F.col(FEED_COLUMN) == F.lit(name)).select(*cols)
+                        .withColumn(LANDED_DAY, day_column(name))
                         .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-                rows.write.mode("overwrite").partitionBy("batch_id").parquet(_landing(self.landing, name))
+                (rows.write.mode("overwrite").partitionBy(LANDED_DAY, "batch_id")
+                 .parquet(_landing(self.landing, name)))
                 landed = read_landed(spark, self.landing, name, batch_id)
                 touched.append(landed.select(day_column(name).alias("gamingday")))
         finally:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
         return touched
 
-    def sources(self, spark: SparkSession) -> FloorSources:
+    def sources(self, spark: SparkSession, days: Sequence[dt.date] | None = None,
+                unknown_day: bool = False) -> FloorSources:
+        """Landed facts (only the given days, when given) with the static dimensions."""
         facts = {}
         for name in FACT_TABLES:
-            facts[name] = (read_landed(spark, self.landing, name) if name in self.feeds
-                           else spark.createDataFrame([], SCHEMAS[name]))
+            facts[name] = (read_landed(spark, self.landing, name, days=days, unknown_day=unknown_day)
+                           if name in self.feeds else spark.createDataFrame([], SCHEMAS[name]))
         kwargs = dict(facts, **self.dimensions)
         if self.rules is not None:
             kwargs["rules"] = self.rules
@@ -121,7 +139,8 @@ class DayRestater:
         known = [d for d in days if d is not None]
         if not days:
             return
-        src = self.sources(spark).for_day_set(known, include_unknown=len(known) < len(days))
+        unknown = len(known) < len(days)
+        src = self.sources(spark, known, unknown).for_day_set(known, include_unknown=unknown)
         upsert_by_keys(self.compute(src), self.result, self.keys, self.schema)
 
 
