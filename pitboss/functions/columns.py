@@ -47,6 +47,11 @@ def date_text_parts(col: str | Column) -> tuple[Column, Column, Column]:
     return (F.date_format(c, "yyyy"), F.date_format(c, "MM"), F.date_format(c, "dd"))
 
 
+def utc_midnight(day: str | Column) -> Column:
+    """The instant of midnight UTC that begins a date, whatever the session time zone."""
+    return F.timestamp_seconds(F.unix_date(_col(day)).cast("bigint") * F.lit(86400))
+
+
 def lookback_start(as_of: str | Column, days: int) -> Column:
     """The date ``days`` calendar days before ``as_of``, as a date."""
     c = F.col(as_of) if isinstance(as_of, str) else as_of

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitboss.functions.columns import utc_midnight
 from pitboss.plans import sections as S
 from pitboss.plans.reports import REPORT_COLUMNS, REPORT_KEYS, compose_sections
 from pitboss.sources.schemas import FACT_TABLES, SCHEMAS
@@ -95,8 +96,11 @@ def late_rows_by_day(src: FloorSources, cutoff: dt.datetime) -> DataFrame:
 
     These are the days a refresh at ``cutoff`` would have to restate.
     """
+    if cutoff.tzinfo is None:
+        cutoff = cutoff.replace(tzinfo=dt.timezone.utc)
     cut = F.lit(cutoff).cast("timestamp")
-    late = _fact_days(src).where((F.col("loaded_at") > cut) & (F.col("gamingday") < F.to_date(cut)))
+    cut_day = F.lit(cutoff.astimezone(dt.timezone.utc).date())
+    late = _fact_days(src).where((F.col("loaded_at") > cut) & (F.col("gamingday") < cut_day))
     return late.groupBy("table_name", "property", "gamingday").agg(
         F.count(F.lit(1)).cast("bigint").alias("late_rows"),
         F.max("loaded_at").alias("last_loaded_at"))
@@ -112,7 +116,7 @@ def source_row_audit(src: FloorSources, grace_days: int = 2) -> DataFrame:
     for n in FACT_TABLES:
         day = day_column(n)
         late: Column = day.isNotNull() & (
-            F.col("loaded_at") >= F.date_add(day, grace_days).cast("timestamp"))
+            F.col("loaded_at") >= utc_midnight(F.date_add(day, grace_days)))
         out.append(getattr(src, n).agg(
             F.count(F.lit(1)).cast("bigint").alias("row_count"),
             F.count(F.when(day.isNull(), 1)).cast("bigint").alias("null_day_rows"),

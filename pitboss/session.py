@@ -42,26 +42,31 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    if not _configured_checkpoint(spark):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pitboss-checkpoint-"))
     ensure_checkpoint_dir(spark)
     return spark
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the cluster (``spark.checkpoint.dir``).
-
-    Only when the session names none (local development) is a fresh local
-    folder created and registered.
-    """
-    return ensure_checkpoint_dir(spark)
+def _configured_checkpoint(spark: SparkSession) -> str | None:
+    sc = spark.sparkContext
+    return (sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+            or sc.getConf().get("spark.checkpoint.dir", None))
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+
+    Stored-table jobs cut lineage there and keep their scratch tables
+    there, so it must be a folder every executor reaches.  A session that
+    names none is an error rather than a silent machine-local fallback.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    configured = _configured_checkpoint(spark)
     if not configured:
-        configured = tempfile.mkdtemp(prefix="pitboss-checkpoint-")
+        raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

@@ -161,6 +161,8 @@ class FloorSources:
         """Fact rows loaded at or before ``cutoff``; dimensions stay whole."""
         if cutoff is None:
             return self
+        if cutoff.tzinfo is None:
+            cutoff = cutoff.replace(tzinfo=dt.timezone.utc)
         return self.with_facts(**{n: df.where(F.col("loaded_at") <= F.lit(cutoff))
                                   for n, df in self.facts().items()})
 

@@ -121,3 +121,16 @@ def test_approximate_patrons_within_five_percent(spark, sf001):
                        | (F.abs(F.col("approx_patrons") - F.col("patrons")) > F.col("patrons") * 0.05)
                        | ((F.col("patrons") == 0) != (F.col("approx_patrons") == 0)))
     assert joined.count() > 0 and bad.count() == 0
+
+
+def test_load_time_audits_do_not_depend_on_session_time_zone(spark, odd):
+    from pitboss.plans.audits import late_rows_by_day, source_row_audit
+    src = load_sources(spark, odd)
+    utc = (rows_of(source_row_audit(src)), rows_of(late_rows_by_day(src, CUTOFF)))
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        shifted = (rows_of(source_row_audit(src)), rows_of(late_rows_by_day(src, CUTOFF)))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same_rows(shifted[0], utc[0])
+    assert_same_rows(shifted[1], utc[1])
