@@ -101,26 +101,33 @@ def spine_with_pooled_hybrid(src: FloorSources) -> DataFrame:
                       *[F.sum(c).over(day).alias(c) for c in _HYB_SUMS])
     matched = (F.col("hyb_rows") > 0) & F.col("gamingday").isNotNull()
     return pooled.where(F.col("slot_rows") > 0).select(
-        *keys, *_slot_floor_from_cols(pooled), *_gated(matched, _hybrid_cols()))
+        *keys, *_slot_floor_cols(), *_gated(matched, _hybrid_cols()))
 
 
-def _slot_floor_from(measures: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return measures.where(F.col("slot_rows") > 0).select(
-        *keys,
+def _slot_floor_cols() -> list[Column]:
+    return [
         F.coalesce(F.col("slot_units"), F.lit(0)).cast(COUNT_OUT).alias("slotunits"),
         F.col("slot_ci").cast(MONEY_OUT).alias("propslotci"),
         (F.col("slot_ci") - F.col("slot_co") - F.col("slot_jp")).cast(MONEY_OUT).alias("propslotgrosswin"),
         F.col("slot_ecd").cast(MONEY_OUT).alias("propslotestcashdrop"),
-    )
+    ]
+
+
+def _hybrid_cols() -> dict[str, Column]:
+    return {
+        "hybridunits": F.coalesce(F.col("hyb_units"), F.lit(0)).cast(COUNT_OUT),
+        "prophybridestcashdrop": F.col("hyb_ecd").cast(MONEY_OUT),
+        "prophybridwin": (F.col("hyb_ci") - F.col("hyb_co") - F.col("hyb_jp")).cast(MONEY_OUT),
+    }
+
+
+def _slot_floor_from(measures: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return measures.where(F.col("slot_rows") > 0).select(*keys, *_slot_floor_cols())
 
 
 def _hybrid_floor_from(measures: DataFrame, keys: Sequence[str]) -> DataFrame:
     return measures.where(F.col("hyb_rows") > 0).select(
-        *keys,
-        F.coalesce(F.col("hyb_units"), F.lit(0)).cast(COUNT_OUT).alias("hybridunits"),
-        F.col("hyb_ecd").cast(MONEY_OUT).alias("prophybridestcashdrop"),
-        (F.col("hyb_ci") - F.col("hyb_co") - F.col("hyb_jp")).cast(MONEY_OUT).alias("prophybridwin"),
-    )
+        *keys, *[c.alias(name) for name, c in _hybrid_cols().items()])
 
 
 def slot_floor_daily(src: FloorSources) -> DataFrame:
@@ -364,9 +371,10 @@ def poker_daily(src: FloorSources, pooled: bool = False) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# All sections of one grain, sharing their aggregations
+# Section groups: one frame per shared aggregation, for attaching to the spine
 # ---------------------------------------------------------------------------
 
+# The nine sections in the order their columns appear in the report.
 SECTION_NAMES = (
     "carded_slot_daily", "free_play_daily", "table_games_daily", "carded_table_daily",
     "hybrid_floor_daily", "carded_hybrid_daily", "carded_total_daily", "poker_daily",
@@ -374,46 +382,11 @@ SECTION_NAMES = (
 )
 
 
-def all_sections(src: FloorSources, pooled: bool = False,
-                 machine: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The nine sections keyed by name, each feed aggregated once.
-
-    ``machine`` may pass an already built :func:`machine_floor_measures` of
-    the same grain so the spine and the hybrid floor share it.
-    """
-    keys = section_keys(pooled)
-    machine = machine if machine is not None else machine_floor_measures(src, keys)
-    rated = rated_play_measures(src, keys)
-    lg = ledger_measures(src, keys)
-    out = {name: rated.where(F.col(f"{prefix}_present") > 0).select(*keys, *cols)
-           for name, (prefix, cols) in _CARDED.items()}
-    out.update({
-        "free_play_daily": free_play_daily(src, pooled),
-        "table_games_daily": _table_games_from(lg, keys),
-        "hybrid_floor_daily": _hybrid_floor_from(machine, keys),
-        "poker_daily": _poker_from(lg, keys),
-        "signups_daily": signups_daily(src, pooled),
-    })
-    return {name: out[name] for name in SECTION_NAMES}
-
-
-# ---------------------------------------------------------------------------
-# Section groups: one frame per shared aggregation, for attaching to the spine
-# ---------------------------------------------------------------------------
-
 def _gated(present: Column, cols: dict[str, Column]) -> list[Column]:
     """Section columns that are NULL where the section has no row for the key."""
     return [F.when(present, c).alias(name) for name, c in cols.items()]
 
 
-def _hybrid_cols() -> dict[str, Column]:
-    return {
-        "hybridunits": F.coalesce(F.col("hyb_units"), F.lit(0)).cast(COUNT_OUT),
-        "prophybridestcashdrop": F.col("hyb_ecd").cast(MONEY_OUT),
-        "prophybridwin": (F.col("hyb_ci") - F.col("hyb_co") - F.col("hyb_jp")).cast(MONEY_OUT),
-    }
-
-
 def section_groups(src: FloorSources, pooled: bool, names: Sequence[str]) -> list[tuple[DataFrame, list[str]]]:
     """Frames to attach to the spine, each from one aggregation, with the sections they carry.
 
@@ -462,15 +435,5 @@ def spine_with_hybrid(src: FloorSources) -> DataFrame:
     """
     keys = section_keys(False)
     m = machine_floor_measures(src, keys)
-    spine = _slot_floor_from_cols(m)
     matched = (F.col("hyb_rows") > 0) & F.col("property").isNotNull() & F.col("gamingday").isNotNull()
-    return m.where(F.col("slot_rows") > 0).select(*keys, *spine, *_gated(matched, _hybrid_cols()))
-
-
-def _slot_floor_from_cols(measures: DataFrame) -> list[Column]:
-    return [
-        F.coalesce(F.col("slot_units"), F.lit(0)).cast(COUNT_OUT).alias("slotunits"),
-        F.col("slot_ci").cast(MONEY_OUT).alias("propslotci"),
-        (F.col("slot_ci") - F.col("slot_co") - F.col("slot_jp")).cast(MONEY_OUT).alias("propslotgrosswin"),
-        F.col("slot_ecd").cast(MONEY_OUT).alias("propslotestcashdrop"),
-    ]
+    return m.where(F.col("slot_rows") > 0).select(*keys, *_slot_floor_cols(), *_gated(matched, _hybrid_cols()))
