@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitboss.functions.columns import utc_midnight
+from pitboss.operators.joins import broadcast_if_bounded
 from pitboss.plans import sections as S
 from pitboss.plans.reports import REPORT_COLUMNS, REPORT_KEYS, compose_sections
 from pitboss.sources.schemas import FACT_TABLES, SCHEMAS
@@ -39,12 +40,12 @@ def duplicate_rows_by_table(src: FloorSources) -> DataFrame:
 
 
 def _orphans(fact: DataFrame, col: str, target: DataFrame, target_col: str,
-             table: str) -> DataFrame:
+             table: str, target_rows: int) -> DataFrame:
     per_id = (fact.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("id"))
               .agg(F.count(F.lit(1)).alias("n")))
-    known = target.where(F.col(target_col).isNotNull()).select(F.col(target_col).alias("id")).distinct() \
-        .withColumn("known", F.lit(True))
-    joined = per_id.join(known, "id", "left")
+    known = (target.where(F.col(target_col).isNotNull()).select(F.col(target_col).alias("id")).distinct()
+             .withColumn("known", F.lit(True)))
+    joined = per_id.join(broadcast_if_bounded(known, target_rows), "id", "left")
     return joined.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("checked_rows"),
         F.coalesce(F.sum(F.when(F.col("known").isNull(), F.col("n"))), F.lit(0)).cast("bigint")
@@ -54,14 +55,19 @@ def _orphans(fact: DataFrame, col: str, target: DataFrame, target_col: str,
 
 
 def orphan_fact_rows(src: FloorSources) -> DataFrame:
-    """Rows whose id finds no dimension row, for the six id references of the report."""
+    """Rows whose id finds no dimension row, for the six id references of the report.
+
+    Fact rows are first counted per id, so a hot id is one row before the
+    join with the dimension's known ids.
+    """
+    devices, patrons = src.device_rows, src.patron_rows
     return _union([
-        _orphans(src.device_day, "device_id", src.device, "device_id", "device_day"),
-        _orphans(src.rating, "device_id", src.device, "device_id", "rating"),
-        _orphans(src.rating, "patron_id", src.patron, "patron_id", "rating"),
-        _orphans(src.patron_day, "patron_id", src.patron, "patron_id", "patron_day"),
-        _orphans(src.signup, "patron_id", src.patron, "patron_id", "signup"),
-        _orphans(src.device, "zone_id", src.gaming_zone, "zone_id", "device"),
+        _orphans(src.device_day, "device_id", src.device, "device_id", "device_day", devices),
+        _orphans(src.rating, "device_id", src.device, "device_id", "rating", devices),
+        _orphans(src.rating, "patron_id", src.patron, "patron_id", "rating", patrons),
+        _orphans(src.patron_day, "patron_id", src.patron, "patron_id", "patron_day", patrons),
+        _orphans(src.signup, "patron_id", src.patron, "patron_id", "signup", patrons),
+        _orphans(src.device, "zone_id", src.gaming_zone, "zone_id", "device", 0),
     ])
 
 
