@@ -89,6 +89,7 @@ def compose_sections(src: FloorSources, names: Sequence[str] | None = None,
     never filled.
     """
     names = list(S.SECTION_NAMES if names is None else names)
+    src = src.with_dimension_bounds()
     wanted_cols = [c for c, _, sec in SECTION_COLUMNS if sec in names]
     carried = spine is None and "hybrid_floor_daily" in names
     if spine is None:

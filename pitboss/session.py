@@ -3,7 +3,9 @@
 On a cluster, the session comes from the platform and only the SQL settings
 below matter: adaptive execution (coalescing small shuffle partitions,
 converting joins to broadcast when a side turns out small, splitting skewed
-partitions), UTC session time and ANSI arithmetic.
+partitions), UTC session time, ANSI arithmetic, dynamic partition overwrite
+for stored tables, and Parquet aggregate pushdown so that row counts of
+dimensions are answered from file footers.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ REPORT_SQL_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.parquet.aggregatePushdown": "true",
 }
 
 

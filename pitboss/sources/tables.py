@@ -10,6 +10,7 @@ cutoff, in a form the Parquet reader can use to skip data.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import cached_property
 from os import path as _path
@@ -128,6 +129,16 @@ class FloorSources:
         """Rows of the patron dimension: a bound on the named-patron table's size."""
         return self.patron.count()
 
+    def with_dimension_bounds(self) -> "FloorSources":
+        """Count the device and patron dimensions concurrently, once, for broadcast decisions."""
+        missing = [n for n in ("device_rows", "patron_rows") if n not in self.__dict__]
+        if missing:
+            frames = {"device_rows": self.device, "patron_rows": self.patron}
+            with ThreadPoolExecutor(max_workers=len(missing)) as pool:
+                counts = dict(zip(missing, pool.map(lambda n: frames[n].count(), missing)))
+            self.__dict__.update(counts)
+        return self
+
     def facts(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in FACT_TABLES}
 
@@ -169,10 +180,17 @@ class FloorSources:
 
 def load_sources(spark: SparkSession, folder: str, rules: FloorRules = DEFAULT_RULES,
                  locations: dict[str, str] | None = None) -> FloorSources:
-    """Read all eight feeds from ``folder`` (or explicit ``locations``) with schema checks."""
+    """Read all eight feeds from ``folder`` (or explicit ``locations``) with schema checks.
+
+    The eight listings and footer reads are independent, so they run
+    concurrently from the Spark driver.
+    """
     locations = dict(locations or {})
-    frames = {}
-    for name, schema in SCHEMAS.items():
+
+    def read(name: str) -> DataFrame:
         where = locations.get(name) or feed_location(folder, name)
-        frames[name] = read_feed(spark, where, schema, name)
+        return read_feed(spark, where, SCHEMAS[name], name)
+
+    with ThreadPoolExecutor(max_workers=len(SCHEMAS)) as pool:
+        frames = dict(zip(SCHEMAS, pool.map(read, SCHEMAS)))
     return FloorSources(rules=rules, **frames)
