@@ -95,7 +95,7 @@ def upsert_by_keys(rows: DataFrame, location: str, keys: Sequence[str] = REPORT_
     Keys compare NULL-safely.  Matching stored rows are replaced, new keys
     inserted, every other stored row is left as it was.  Only the months
     that ``rows`` fall in are read and rewritten; the list of those months
-    is the only thing brought to the driver.
+    is the only thing brought to the Spark driver.
     """
     spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
