@@ -281,11 +281,10 @@ def floor_report_restatement(spark, folder, location: str | None = None,
     return refresh.restate_recent_days(src, location, as_of or report_clock(src), days, loaded_by=t2)
 
 
-def floor_report_backfill(spark, folder, location: str | None = None,
-                          months_per_run: int | None = None):
+def floor_report_backfill(spark, folder, location: str | None = None):
     src = sources(spark, folder)
     location = location or scratch_location(spark, "backfill")
-    return refresh.backfill_report(src, location, months_per_run)
+    return refresh.backfill_report(src, location)
 
 
 # --- audits ------------------------------------------------------------------

@@ -5,31 +5,30 @@
 * :func:`restate_recent_days` upserts the recomputed recent days into a
   stored report, so rows that arrived late restate the days they belong to
   while older stored days stay as published.
-* :func:`backfill_report` rebuilds the stored report month by month.  Each
-  month replaces its own partition and is then recorded in a progress
-  table beside the data; a rerun after a stop skips recorded months.
+* :func:`backfill_report` rebuilds the stored report for the whole history.
+  Finished months wait beside the table, so a run that stops goes on where it
+  was, and the table is replaced at once when all months are there.
 """
 
 from __future__ import annotations
 
-import calendar
 import datetime as dt
-from os import path as _path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitboss.plans.reports import compose_sections, recent_report, report_for_month
-from pitboss.sources.stored import (read_stored_report, replace_table, upsert_report,
-                                    write_report_partitions)
+from pitboss.plans.reports import REPORT_SCHEMA, compose_sections, recent_report, report_for_month
+from pitboss.sources.stored import (path_is_missing, read_stored_report, replace_table, upsert_report,
+                                    write_partitions)
 from pitboss.sources.tables import FloorSources, day_column
 
-PROGRESS_DIR = "_progress"
-_PROGRESS_SCHEMA = T.StructType([T.StructField("year", T.IntegerType(), True),
+#: One row for each month that a run has finished, and one with ``replaced`` when the run is complete.
+_PROGRESS_SCHEMA = T.StructType([T.StructField("run", T.IntegerType(), False),
+                                 T.StructField("year", T.IntegerType(), True),
                                  T.StructField("month", T.IntegerType(), True),
-                                 T.StructField("written_at", T.TimestampType(), True)])
+                                 T.StructField("replaced", T.BooleanType(), False)])
 
 
 def refresh_recent_table(src: FloorSources, table: str, as_of: dt.date | None = None,
@@ -39,8 +38,8 @@ def refresh_recent_table(src: FloorSources, table: str, as_of: dt.date | None =
 
 
 def store_report(src: FloorSources, location: str) -> None:
-    """Write the whole daily report to ``location`` (partitions it covers are replaced)."""
-    write_report_partitions(compose_sections(src, fill=True), location)
+    """Write the whole daily report to ``location``, replacing all that is stored there."""
+    write_partitions(compose_sections(src, fill=True), location, whole=True)
 
 
 def restate_recent_days(src: FloorSources, location: str, as_of: dt.date | None = None,
@@ -65,37 +64,44 @@ def _months(src: FloorSources) -> list[tuple[int | None, int | None]]:
                   key=lambda t: (t[0] is None, t[0] or 0, t[1] or 0))
 
 
-def _done_months(spark, location: str) -> set[tuple[int | None, int | None]]:
+def _unfinished_run(spark, progress: str) -> tuple[int, set[tuple[int | None, int | None]]]:
+    """The number of the run to go on with, and the months it has finished."""
     try:
-        done = spark.read.schema(_PROGRESS_SCHEMA).parquet(_path.join(location, PROGRESS_DIR))
-        return {(r["year"], r["month"]) for r in done.select("year", "month").distinct().collect()}
-    except AnalysisException:
-        return set()
-
-
-def backfill_report(src: FloorSources, location: str, months_per_run: int | None = None) -> DataFrame:
-    """Rebuild the stored report for the whole history, one month per write.
-
-    Completed months are recorded under ``location/_progress`` (ignored by
-    readers of the report itself).  ``months_per_run`` bounds the work of
-    one call; calling again continues with the remaining months.  Returns
-    the stored report read back.
+        rows = spark.read.schema(_PROGRESS_SCHEMA).parquet(progress).collect()
+    except AnalysisException as error:
+        if not path_is_missing(error):
+            raise
+        return 1, set()
+    last = max((r["run"] for r in rows), default=0)
+    if last == 0 or any(r["replaced"] for r in rows if r["run"] == last):
+        return last + 1, set()
+    return last, {(r["year"], r["month"]) for r in rows if r["run"] == last}
+
+
+def backfill_report(src: FloorSources, location: str) -> DataFrame:
+    """Rebuild the stored report for the whole history and return it read back.
+
+    Each month is computed and written by itself under ``<location>-backfill``.
+    Calling again after a stop computes the months that are left; calling again
+    after a complete run rebuilds every month, so the table always ends up as the
+    report of the current rows, without months that no longer have any.
     """
     spark = src.device_day.sparkSession
-    done = _done_months(spark, location)
-    todo = [m for m in _months(src) if m not in done]
-    if months_per_run is not None:
-        todo = todo[:months_per_run]
-    for y, m in todo:
-        if y is None:
-            rows = _unknown_day_report(src)
-        else:
-            rows = report_for_month(src, y, m)
-        write_report_partitions(rows, location)
-        marker = spark.createDataFrame([(y, m, dt.datetime.now(dt.timezone.utc))], _PROGRESS_SCHEMA)
-        marker.write.mode("append").parquet(_path.join(location, PROGRESS_DIR))
+    work = f"{location.rstrip('/')}-backfill"
+    run, done = _unfinished_run(spark, f"{work}/progress")
+
+    def record(year: int | None, month: int | None, replaced: bool = False) -> None:
+        spark.createDataFrame([(run, year, month, replaced)], _PROGRESS_SCHEMA).write.mode("append").parquet(f"{work}/progress")
+
+    months = _months(src)
+    for year, month in months:
+        if (year, month) not in done:
+            rows = _unknown_day_report(src) if year is None else report_for_month(src, year, month)
+            rows.write.mode("overwrite").parquet(f"{work}/run-{run}/{year}-{month}")
+            record(year, month)
+    folders = [f"{work}/run-{run}/{year}-{month}" for year, month in months]
+    report = (spark.read.schema(REPORT_SCHEMA).parquet(*folders) if folders
+              else spark.createDataFrame([], REPORT_SCHEMA))
+    write_partitions(report, location, whole=True)
+    record(None, None, replaced=True)
     return read_stored_report(spark, location)
-
-
-def month_bounds(year: int, month: int) -> tuple[dt.date, dt.date]:
-    return dt.date(year, month, 1), dt.date(year, month, calendar.monthrange(year, month)[1])

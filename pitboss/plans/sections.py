@@ -417,8 +417,8 @@ def section_groups(src: FloorSources, pooled: bool, names: Sequence[str]) -> lis
             _, win = _ledger_win(lambda c: F.col(f"pk_{c}"))
             cols += _gated(F.col("pk_rows") > 0, {"proppokerwin": win.cast(MONEY_OUT)})
         groups.append((lg.select(*keys, *cols), sorted(wanted & {"table_games_daily", "poker_daily"})))
-    if "hybrid_floor_daily" in wanted and pooled:
-        groups.append((hybrid_floor_daily(src, pooled=True), ["hybrid_floor_daily"]))
+    if "hybrid_floor_daily" in wanted:
+        groups.append((hybrid_floor_daily(src, pooled=pooled), ["hybrid_floor_daily"]))
     if "free_play_daily" in wanted:
         groups.append((free_play_daily(src, pooled), ["free_play_daily"]))
     if "signups_daily" in wanted:

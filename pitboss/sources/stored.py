@@ -45,28 +45,20 @@ def materialize_report(df: DataFrame, target: str) -> DataFrame:
     """Store a report and read it back.
 
     A bare name creates or replaces that catalog table; a path replaces the
-    year/month partitions the rows fall in.
+    whole table stored there.
     """
     if "/" not in target and ":" not in target:
         return replace_table(df, target)
-    write_partitions(df, target)
+    write_partitions(df, target, whole=True)
     return read_stored(df.sparkSession, target)
 
 
-def write_partitions(df: DataFrame, location: str, schema: T.StructType = REPORT_SCHEMA) -> None:
-    """Write rows, replacing only the year/month partitions they fall in."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (with_partitions(df, schema).write.mode("overwrite")
-         .partitionBy(*PARTITION_COLUMNS).parquet(location))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
-def write_report_partitions(df: DataFrame, location: str) -> None:
-    write_partitions(df, location, REPORT_SCHEMA)
+def write_partitions(df: DataFrame, location: str, schema: T.StructType = REPORT_SCHEMA,
+                     whole: bool = False) -> None:
+    """Write rows, replacing only the year/month partitions they fall in, or the ``whole`` table."""
+    (with_partitions(df, schema).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static" if whole else "dynamic")
+     .partitionBy(*PARTITION_COLUMNS).parquet(location))
 
 
 def read_stored(spark: SparkSession, location: str, schema: T.StructType = REPORT_SCHEMA,
@@ -80,11 +72,18 @@ def read_stored_report(spark: SparkSession, location: str, keep_partitions: bool
     return read_stored(spark, location, REPORT_SCHEMA, keep_partitions)
 
 
+def path_is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing lies at its path yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def stored_exists(spark: SparkSession, location: str, schema: T.StructType = REPORT_SCHEMA) -> bool:
     try:
         spark.read.schema(stored_schema(schema)).parquet(location).limit(1).collect()
         return True
-    except AnalysisException:
+    except AnalysisException as error:
+        if not path_is_missing(error):
+            raise
         return False
 
 

@@ -75,6 +75,13 @@ def day_column(name: str) -> Column:
     return F.col("signup_date") if name == "signup" else gaming_day()
 
 
+def _parts_bound(day: dt.date, beyond, reaches) -> Column:
+    """Whether the date parts lie beyond ``day`` or reach it, as tests on single columns that scans can use."""
+    year, month = F.col("year"), F.col("month")
+    return (beyond(year, day.year) | ((year == day.year) & beyond(month, day.month))
+            | ((year == day.year) & (month == day.month) & reaches(F.col("day"), day.day)))
+
+
 def restrict_days(df: DataFrame, name: str, start: dt.date | None = None,
                   end: dt.date | None = None) -> DataFrame:
     """Keep fact rows whose gaming day lies in ``[start, end]``.
@@ -95,13 +102,11 @@ def restrict_days(df: DataFrame, name: str, start: dt.date | None = None,
         return df.where(cond)
     coarse = F.lit(True)
     if start is not None:
-        coarse = coarse & (F.col("year") >= start.year)
+        coarse = coarse & _parts_bound(start, Column.__gt__, Column.__ge__)
     if end is not None:
-        coarse = coarse & (F.col("year") <= end.year)
+        coarse = coarse & _parts_bound(end, Column.__lt__, Column.__le__)
     if start is not None and end is not None and start.year == end.year:
-        coarse = coarse & F.col("month").between(start.month, end.month)
-        if start.month == end.month:
-            coarse = coarse & F.col("day").between(start.day, end.day)
+        coarse = coarse & (F.col("year") == start.year) & F.col("month").between(start.month, end.month)
     return df.where(coarse & cond)
 
 

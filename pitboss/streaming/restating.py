@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pitboss.plans import sections as S
 from pitboss.plans.reports import REPORT_KEYS, REPORT_SCHEMA, compose_sections
 from pitboss.sources.schemas import FACT_TABLES, SCHEMAS
-from pitboss.sources.stored import read_stored, upsert_by_keys
+from pitboss.sources.stored import path_is_missing, read_stored, upsert_by_keys
 from pitboss.sources.tables import FloorSources, day_column
 
 FEED_COLUMN = "_feed"
@@ -74,7 +74,9 @@ def read_landed(spark: SparkSession, root: str, name: str, batch_id: int | None
                                                T.StructField("batch_id", T.LongType(), True)])
     try:
         df = spark.read.schema(full).parquet(_landing(root, name))
-    except AnalysisException:
+    except AnalysisException as error:
+        if not path_is_missing(error):
+            raise
         return spark.createDataFrame([], schema)
     if batch_id is not None:
         df = df.where(F.col("batch_id") == F.lit(batch_id))
@@ -103,21 +105,16 @@ class DayRestater:
 
     def _land(self, batch: DataFrame, batch_id: int) -> list[DataFrame]:
         spark = batch.sparkSession
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         touched = []
-        try:
-            for name in self.feeds:
-                cols = SCHEMAS[name].fieldNames()
-                rows = (batch.where(F.col(FEED_COLUMN) == F.lit(name)).select(*cols)
-                        .withColumn(LANDED_DAY, day_column(name))
-                        .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-                (rows.write.mode("overwrite").partitionBy(LANDED_DAY, "batch_id")
-                 .parquet(_landing(self.landing, name)))
-                landed = read_landed(spark, self.landing, name, batch_id)
-                touched.append(landed.select(day_column(name).alias("gamingday")))
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        for name in self.feeds:
+            cols = SCHEMAS[name].fieldNames()
+            rows = (batch.where(F.col(FEED_COLUMN) == F.lit(name)).select(*cols)
+                    .withColumn(LANDED_DAY, day_column(name))
+                    .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(LANDED_DAY, "batch_id").parquet(_landing(self.landing, name)))
+            landed = read_landed(spark, self.landing, name, batch_id)
+            touched.append(landed.select(day_column(name).alias("gamingday")))
         return touched
 
     def sources(self, spark: SparkSession, days: Sequence[dt.date] | None = None,

@@ -29,8 +29,13 @@ def duck(folder: str, loaded_by: dt.datetime | None = None) -> duckdb.DuckDBPyCo
     return con
 
 
-def sql_rows(folder: str, sql: str, loaded_by: dt.datetime | None = None) -> list[tuple]:
-    return [tuple(_norm(v) for v in r) for r in duck(folder, loaded_by).execute(sql).fetchall()]
+def sql_rows(folder: str, sql: str, loaded_by: dt.datetime | None = None,
+             machine_years_from: int | None = None) -> list[tuple]:
+    con = duck(folder, loaded_by)
+    if machine_years_from is not None:
+        path = os.path.join(folder, "device_day.parquet")
+        con.execute(f"CREATE OR REPLACE VIEW device_day AS SELECT * FROM read_parquet('{path}') WHERE year >= {machine_years_from}")
+    return [tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()]
 
 
 def _norm(v):
@@ -39,7 +44,7 @@ def _norm(v):
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
     if isinstance(v, Decimal):
-        return v.quantize(Decimal("0.01")) if v == v.to_integral_value() or True else v
+        return v.normalize()
     return v
 
 

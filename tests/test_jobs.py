@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitboss import jobs
-from pitboss.plans.sql import reference_sql
+from pitboss.plans import refresh
 from pitboss.sources.tables import SchemaMismatch, load_sources, read_feed
 from pitboss.sources.schemas import RATING
+from tests import plain_report as plain
 from tests.oracle import assert_same_rows, rows_of, sql_rows
 
 CUTOFF = dt.datetime(2019, 8, 15, tzinfo=dt.timezone.utc)
@@ -36,14 +37,14 @@ def _by_key(rows):
     return {(r[0], r[1]): r for r in rows}
 
 
-def test_restatement_keeps_old_days_and_restates_recent_ones(spark, odd, scratch_dir):
+def test_restatement_keeps_old_days_and_restates_recent_ones(spark, odd, sf0001, scratch_dir):
+    jobs.floor_report_restatement(spark, sf0001, location=f"{scratch_dir}/stored")  # leaves months behind
     as_of = dt.date(2019, 8, 20)
     t1 = dt.datetime(2019, 8, 19, tzinfo=dt.timezone.utc)
     got = jobs.floor_report_restatement(spark, odd, location=f"{scratch_dir}/stored", t1=t1,
                                         as_of=as_of, days=3)
-    report = reference_sql("floor_report_daily")
-    before = _by_key(sql_rows(odd, report, loaded_by=t1))
-    after = _by_key(sql_rows(odd, report))
+    before = _by_key(plain.report(odd, loaded_by=t1))
+    after = _by_key(plain.report(odd))
     start = as_of - dt.timedelta(days=3)
     recent = {k: v for k, v in after.items() if k[1] is not None and k[1] >= start}
     expected = dict(before)
@@ -54,9 +55,8 @@ def test_restatement_keeps_old_days_and_restates_recent_ones(spark, odd, scratch
 
 def test_restated_report_days_matches_brute_force(spark, odd):
     got = {(r.property, r.gamingday): r.change for r in jobs.restated_report_days(spark, odd, CUTOFF).collect()}
-    report = reference_sql("floor_report_daily")
-    before = _by_key(sql_rows(odd, report, loaded_by=CUTOFF))
-    after = _by_key(sql_rows(odd, report))
+    before = _by_key(plain.report(odd, loaded_by=CUTOFF))
+    after = _by_key(plain.report(odd))
 
     def differs(a, b):
         for x, y in zip(a, b):
@@ -89,17 +89,25 @@ def test_late_rows_with_explicit_cutoff(spark, odd):
     assert_same_rows(rows_of(got), expected, got.columns)
 
 
-def test_backfill_resumes_after_a_stop(spark, sf0001, scratch_dir):
+def test_backfill_resumes_after_a_stop_and_rebuilds_after_the_end(spark, sf0001, odd, scratch_dir, monkeypatch):
     location = f"{scratch_dir}/history"
-    partial = jobs.floor_report_backfill(spark, sf0001, location=location, months_per_run=5)
-    first = partial.count()
-    progress = spark.read.parquet(f"{location}/_progress").count()
-    assert progress == 5 and 0 < first
+    month, computed = refresh.report_for_month, []
+
+    def fails_at_the_fourth(src, year, number):
+        computed.append((year, number))
+        if len(computed) == 4:
+            raise OSError("made up for the test")
+        return month(src, year, number)
+
+    monkeypatch.setattr(refresh, "report_for_month", fails_at_the_fourth)
+    with pytest.raises(OSError):
+        jobs.floor_report_backfill(spark, sf0001, location=location)
     full = jobs.floor_report_backfill(spark, sf0001, location=location)
-    assert spark.read.parquet(f"{location}/_progress").count() > progress
-    assert_same_rows(rows_of(full), sql_rows(sf0001, reference_sql("floor_report_daily")), full.columns)
-    again = jobs.floor_report_backfill(spark, sf0001, location=location)
-    assert again.count() == full.count()
+    assert len(computed) == len(set(computed)) + 1  # only the month that failed ran twice
+    assert_same_rows(rows_of(full), plain.report(sf0001), full.columns)
+    monkeypatch.undo()
+    rebuilt = jobs.floor_report_backfill(spark, odd, location=location)
+    assert_same_rows(rows_of(rebuilt), plain.report(odd), rebuilt.columns)
 
 
 def test_refresh_table_twice_gives_same_table(spark, sf0001):

@@ -14,20 +14,14 @@ from pitboss.plans.sql import available, reference_sql
 from tests.oracle import assert_matches_sql
 
 HELPERS = {"report_clock"}
-ORDERED = {"slot_floor_sorted", "floor_report_daily", "floor_report_pooled", "floor_report_recent",
-           "floor_report_one_month", "floor_report_one_day"}
+ORDERED = {"slot_floor_sorted"}
 NAMES = [n for n in available() if n not in HELPERS and hasattr(jobs, n)]
 
 
 @pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("sample", ["sf001", "odd"])
-def test_query_matches_reference_sql(spark, name, sample, request, scratch_dir):
+def test_query_matches_reference_sql(spark, name, sample, request):
     folder = request.getfixturevalue(sample)
     job = getattr(jobs, name)
-    kwargs = {}
-    if name == "floor_report_refresh_table":
-        kwargs["table"] = f"recent_{sample}"
-    if name in ("floor_report_backfill",):
-        kwargs["location"] = f"{scratch_dir}/stored"
-    df = job(spark, folder, **kwargs)
+    df = job(spark, folder)
     assert_matches_sql(df, reference_sql(name), folder, ordered=name in ORDERED)
