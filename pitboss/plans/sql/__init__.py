@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each query returns.
+"""Reference SQL (DuckDB dialect) stating what the simpler queries return.
 
 Each file computes one query over the eight feeds registered as views under
 their own names.  The SQL is written from the definitions, in the plain
