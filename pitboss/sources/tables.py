@@ -102,9 +102,9 @@ def restrict_days(df: DataFrame, name: str, start: dt.date | None = None,
         return df.where(cond)
     coarse = F.lit(True)
     if start is not None:
-        coarse = coarse & _parts_bound(start, Column.__gt__, Column.__ge__)
+        coarse = coarse & (F.col("year") >= start.year) & _parts_bound(start, Column.__gt__, Column.__ge__)
     if end is not None:
-        coarse = coarse & _parts_bound(end, Column.__lt__, Column.__le__)
+        coarse = coarse & (F.col("year") <= end.year) & _parts_bound(end, Column.__lt__, Column.__le__)
     if start is not None and end is not None and start.year == end.year:
         coarse = coarse & (F.col("year") == start.year) & F.col("month").between(start.month, end.month)
     return df.where(coarse & cond)

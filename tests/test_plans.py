@@ -57,6 +57,7 @@ def test_recent_report_pushes_a_year_bound_to_every_fact_scan(src):
     plan = plan_of(recent_report(src, dt.date(2019, 9, 1), 3))
     scans = [line for line in plan.split("\n") if "FileScan parquet" in line and "year#" in line]
     assert scans and all("GreaterThanOrEqual(year,2019)" in line for line in scans)
+    assert all("month#" in line.split("DataFilters:")[1].split("Format:")[0] for line in scans)
 
 
 def test_pooled_report_reads_machine_meters_once(src):
