@@ -4,7 +4,9 @@ Each paragraph passes points for its length and commas to the elements around it
 and an element's points shrink with the share of its text that is links. The
 best container, or the article it belongs to, is kept with those of its siblings
 that score near it. Menus, headers, footers, sidebars, notices, adverts, forms,
-scripts and comments are left out by their tags, roles and class names.
+scripts and comments are left out by their tags, roles and class names. A form or
+a class name proves little by itself, as whole pages stand in forms or in parts named
+"with-sidebar": such a part stays if it turns out to hold the page's main text.
 """
 
 from __future__ import annotations
@@ -27,45 +29,88 @@ BLOCKS = frozenset("""address article aside blockquote body center dd details di
     footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-LEFT_OUT = frozenset("nav aside footer form menu dialog button".split())
+LEFT_OUT = frozenset("nav aside footer menu dialog button".split())
 ARTICLE = frozenset(("article", "main"))
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alert".split())
-#: Words in class names and ids that mark a part as no main text.
+#: Words in class names and ids that suggest that a part is no main text.
 NAMES = re.compile(r"""(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|newsletter|subscribe|signup
     |nav|navbar|navigation|menu|breadcrumbs?|sidebar|side|widget|footer|header|masthead|comments?|disqus|respond|replies|share|sharing|social|related|recommended|pagination|pager|toolbar|login)(?=$|[\s_-])""", re.I | re.X)
+#: Those of threads of comments, which often outgrow the article they follow.
+THREADS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|respond|replies)(?=$|[\s_-])", re.I)
+#: A suspect part stays if it holds more than this share of the page's points: a thread, or a part beside a clear article, needs nearly all.
+MOST, NEARLY_ALL = 0.5, 0.9
 #: A sibling of the best container is kept from this share of its points.
 NEAR_BEST = 0.2
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "skip", "points", "chars", "link_chars")
+    __slots__ = ("tag", "parent", "skip", "suspect", "points", "chars", "link_chars")
 
-    def __init__(self, tag: str, parent: _Element | None, skip: bool):
-        self.tag, self.parent, self.skip = tag, parent, skip
+    def __init__(self, tag: str, parent: _Element | None, skip: bool, suspect: re.Pattern | None = None):
+        self.tag, self.parent, self.skip, self.suspect = tag, parent, skip, suspect
         self.points = self.chars = self.link_chars = 0
 
+    def and_above(self) -> Iterator[_Element]:
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
 
-def _left_out(tag: str, attributes: str, parent: _Element) -> bool:
-    if parent.skip or tag in LEFT_OUT:
-        return True
-    inside = parent
-    while inside and inside.tag not in ARTICLE:
-        inside = inside.parent
-    if tag == "header":
-        return inside is None  # an article's own header holds its title
-    if not attributes or tag in ARTICLE or tag in ("body", "html"):
-        return False
+def _element(tag: str, attributes: str, parent: _Element) -> _Element:
+    """A new element: left out for certain (``skip``), or only ``suspect`` by the pattern that its name matches."""
+    if parent.skip or tag in LEFT_OUT or tag == "header" and not any(e.tag in ARTICLE for e in parent.and_above()):
+        return _Element(tag, parent, True)  # an article's own header holds its title
+    suspect = NAMES if tag == "form" else None
+    if tag in ("header", "body", "html", *ARTICLE):
+        return _Element(tag, parent, False)
     for name, *values in _ATTRIBUTE.findall(attributes):
         value = "".join(values)
         name = name.lower()
-        if (name in ("class", "id") and NAMES.search(value) or name == "role" and value.lower() in ROLES or name == "hidden"
-                or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value)):
-            return True
-    return False
+        if name in ("class", "id") and NAMES.search(value):
+            suspect = THREADS if suspect is THREADS or THREADS.search(value) else NAMES
+        elif (name == "role" and value.lower() in ROLES or name == "hidden" or name == "aria-hidden" and value == "true"
+              or name == "style" and re.search(r"display\s*:\s*none", value)):
+            return _Element(tag, parent, True)
+    return _Element(tag, parent, False, suspect)
+
+
+def _points(words: str) -> float:
+    return 1 + words.count(",") + min(len(words) / 100, 3)
+
+
+def _without_suspects(found: list[tuple[str, _Element, int]]) -> list[tuple[str, _Element, int]]:
+    """The blocks outside of suspect parts, and those of suspect parts that hold the main text.
+
+    Such a part has most of the page's points, a main element, or the leading article
+    if that has more points than all that stands outside of suspect parts.
+    """
+    for kind in (THREADS, NAMES):
+        total = clear = 0.0
+        suspects: dict[_Element, float] = {}
+        articles: dict[_Element, float] = {}
+        for words, element, _ in found:
+            worth = _points(words)
+            parts = [e for e in element.and_above() if e.suspect]
+            total += worth
+            clear += 0 if parts else worth
+            for e in parts:
+                suspects[e] = suspects.get(e, 0) + worth
+            article = next((e for e in element.and_above() if e.tag in ARTICLE), None)
+            if article:
+                articles[article] = articles.get(article, 0) + worth
+        beside = any(not any(over.suspect for over in e.and_above()) for e in articles)
+        least = NEARLY_ALL if beside or kind is THREADS else MOST
+        leading = max(articles, key=articles.get, default=None)
+        stay = {over for e, worth in articles.items() if e.tag == "main" or e is leading and worth > clear for over in e.and_above()}
+        out = {e for e, worth in suspects.items() if e.suspect is kind and worth <= least * total} - stay
+        if out:
+            found = [block for block in found if out.isdisjoint(block[1].and_above())]
+    return found
 
 
 def blocks(page: str) -> list[tuple[str, _Element]]:
-    """The blocks of text of a page in order, each with the element it stands in; parts left out have none."""
+    """The blocks of text of a page in order, each with the element it stands in, but for parts that are no main text."""
     root = here = _Element("", None, False)
     found, text, linked, links, at = [], [], 0, 0, 0
 
@@ -74,9 +119,7 @@ def blocks(page: str) -> list[tuple[str, _Element]]:
         words = " ".join(entities.unescape("".join(text)).split())
         text.clear()
         if words and not here.skip:
-            found.append((words, here))
-            here.chars += len(words)
-            here.link_chars += min(linked, len(words))
+            found.append((words, here, min(linked, len(words))))
         linked = 0
 
     while at < len(page):
@@ -110,12 +153,16 @@ def blocks(page: str) -> list[tuple[str, _Element]]:
             elif tag not in VOID:
                 if here.tag == "p" or here.tag == tag == "li" or here.tag in ("dd", "dt") and tag in ("dd", "dt"):
                     here = here.parent  # these end where the next block begins
-                here = _Element(tag, here, _left_out(tag, attributes, here))
+                here = _element(tag, attributes, here)
         elif tag == "button" and not closing:
             after = page.lower().find("</button", at)
             at = after if after >= 0 else at
     close_block()
-    return found
+    found = _without_suspects(found)
+    for words, element, in_links in found:
+        element.chars += len(words)
+        element.link_chars += in_links
+    return [(words, element) for words, element, _ in found]
 
 
 def main_text(page: str | None) -> str:
@@ -124,7 +171,7 @@ def main_text(page: str | None) -> str:
     if not found:
         return ""
     for words, element in found:
-        points = 1 + words.count(",") + min(len(words) / 100, 3)
+        points = _points(words)
         holder = element.parent if element.tag in ("p", "li", "pre", "blockquote") and element.parent else element
         for share in (1, 0.5):
             if holder:
