@@ -2,8 +2,9 @@
 
 Each paragraph passes points for its length and commas to the elements around it,
 and an element's points shrink with the share of its text that is links. The
-best container, or the article it belongs to, is kept with those of its siblings
-that score near it. Menus, headers, footers, sidebars, notices, adverts, forms,
+best container, or the article it belongs to, is kept. Beside a container that is no
+article, paragraphs, headings and sections stay if their own text reads like part of
+it: few links, and sentences or some length. Menus, headers, footers, sidebars, notices, adverts, forms,
 scripts and comments are left out by their tags, roles and class names. A form or
 a class name proves little by itself, as whole pages stand in forms or in parts named
 "with-sidebar": such a part stays if it turns out to hold the page's main text.
@@ -39,16 +40,21 @@ NAMES = re.compile(r"""(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banne
 THREADS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|respond|replies)(?=$|[\s_-])", re.I)
 #: A suspect part stays if it holds more than this share of the page's points: a thread, or a part beside a clear article, needs nearly all.
 MOST, NEARLY_ALL = 0.5, 0.9
-#: A sibling of the best container is kept from this share of its points.
+#: A sibling of the best container is kept from this share of its points,
 NEAR_BEST = 0.2
+#: or if less than this share of its text is links and it is a paragraph, has so many characters or ends a sentence.
+LINKED, LONG = 0.25, 80
+PARAGRAPHS = frozenset("p pre blockquote".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_SENTENCE = re.compile(r"""[.!?…。！？؟।]["'”’»)\]]*\Z""")
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "skip", "suspect", "points", "chars", "link_chars")
+    __slots__ = ("tag", "parent", "skip", "suspect", "points")
 
     def __init__(self, tag: str, parent: _Element | None, skip: bool, suspect: re.Pattern | None = None):
         self.tag, self.parent, self.skip, self.suspect = tag, parent, skip, suspect
-        self.points = self.chars = self.link_chars = 0
+        self.points = 0
 
     def and_above(self) -> Iterator[_Element]:
         element = self
@@ -109,8 +115,8 @@ def _without_suspects(found: list[tuple[str, _Element, int]]) -> list[tuple[str,
     return found
 
 
-def blocks(page: str) -> list[tuple[str, _Element]]:
-    """The blocks of text of a page in order, each with the element it stands in, but for parts that are no main text."""
+def blocks(page: str) -> list[tuple[str, _Element, int]]:
+    """The blocks of text of a page in order, each with its element and number of link characters, but for parts that are no main text."""
     root = here = _Element("", None, False)
     found, text, linked, links, at = [], [], 0, 0, 0
 
@@ -158,11 +164,7 @@ def blocks(page: str) -> list[tuple[str, _Element]]:
             after = page.lower().find("</button", at)
             at = after if after >= 0 else at
     close_block()
-    found = _without_suspects(found)
-    for words, element, in_links in found:
-        element.chars += len(words)
-        element.link_chars += in_links
-    return [(words, element) for words, element, _ in found]
+    return _without_suspects(found)
 
 
 def main_text(page: str | None) -> str:
@@ -170,38 +172,49 @@ def main_text(page: str | None) -> str:
     found = blocks(page or "")
     if not found:
         return ""
-    for words, element in found:
+    totals: dict[_Element, list[int]] = {}
+    for words, element, in_links in found:
         points = _points(words)
         holder = element.parent if element.tag in ("p", "li", "pre", "blockquote") and element.parent else element
         for share in (1, 0.5):
             if holder:
                 holder.points += points * share
                 holder = holder.parent
-    totals: dict[_Element, list[int]] = {}
-    for _, element in found:
-        element_chars = (element.chars, element.link_chars)
-        element.chars = element.link_chars = 0
-        over = element
-        while over:
+        for over in element.and_above():
             total = totals.setdefault(over, [0, 0])
-            total[0] += element_chars[0]
-            total[1] += element_chars[1]
-            over = over.parent
+            total[0] += len(words)
+            total[1] += in_links
     score = {e: e.points * (1 - links / max(1, chars)) for e, (chars, links) in totals.items()}
     best = max(score, key=score.get)  # the first of equals
-    over = best
-    while over:
-        if over.tag in ARTICLE:
-            best = over
-        over = over.parent
-    kept = {best} | {e for e in score if best.tag not in ARTICLE and e.parent is best.parent and score[e] >= NEAR_BEST * score[best] > 0}
-
-    def inside(element: _Element | None) -> bool:
-        while element and element not in kept:
-            element = element.parent
-        return element is not None
-
-    return "\n\n".join(words for words, element in found if inside(element))
+    best = next((e for e in reversed([*best.and_above()]) if e.tag in ARTICLE), best)
+    if best.tag in ARTICLE:
+        return "\n\n".join(words for words, element, _ in found if best in element.and_above())
+    while best.parent and totals[best.parent] == totals[best]:
+        best = best.parent  # it only wraps the container
+    sentences = {e for words, element, _ in found if _SENTENCE.search(words[-8:]) for e in element.and_above()}
+
+    def belongs(sibling: _Element) -> bool:
+        chars, links = totals[sibling]
+        own_text = sibling.tag in PARAGRAPHS or chars >= LONG or sibling in sentences
+        return own_text and links < LINKED * chars or score[sibling] >= NEAR_BEST * score[best] > 0
+
+    kept, rank = [], ""  # a heading stays if it comes before this one in rank: then something kept stands under it
+    for words, element, in_links in reversed(found):
+        line = [*element.and_above()]
+        if best not in line:
+            if best.parent not in line:
+                continue
+            sibling = line[line.index(best.parent) - 1] if element is not best.parent else None
+            if sibling and sibling.tag in HEADINGS:
+                if sibling.tag < rank:
+                    rank = sibling.tag
+                    kept.append(words)
+                continue
+            if not (belongs(sibling) if sibling else in_links < LINKED * len(words)):
+                continue
+        rank = "h7"
+        kept.append(words)
+    return "\n\n".join(reversed(kept))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
