@@ -26,8 +26,8 @@ def good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return drop_near_copies(docs)
+    """Keep one document of each group of near copies, by their shingles of five words."""
+    return drop_near_copies(docs, size=5)
 
 
 def unseen_by_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
