@@ -11,12 +11,20 @@ tokens that are too evenly random to be words or names:
    compares neighbours. Their sum is small for random characters and grows with
    the length of anything written by people.
 3. The sum gives the chance that ordinary text of that length looks as random.
-   Short tokens never get a small chance. The Benjamini-Hochberg rule over the
-   tokens of the whole table then bounds the share of false findings.
+4. Names, paths and words have common pairs of letters and rarely change between
+   small letters, capitals and digits. If the first tests find nothing against
+   randomness, the likelihood of these pairs gives a chance too: text is at most
+   exp(-x) likely to be exp(x) times likelier as random characters than as text.
+   The smaller chance counts.
+
+Short tokens never get a small chance. The Benjamini-Hochberg rule over the tokens
+of the whole table, for each encoding and range of lengths on its own, then bounds
+the share of false findings.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,6 +50,26 @@ ENCODINGS = [
 ]
 #: What each character of ordinary text adds to the sum of the tests.
 TEXT_DEPARTURE = 0.8
+#: Signs of the largest alphabet and their classes: capitals, small letters, digits and the rest.
+_SIGNS = ENCODINGS[-1][1]
+_CLASSES = [0] * 26 + [1] * 26 + [2] * 10 + [3] * 2
+#: Minus twice the log chance in ordinary tokens, as measured on 31,000 names and paths of program sources and
+#: documentation: of each class after each class, and of the letters a to z (hexadecimal) after no letter and after a to z.
+_CLASS_AFTER = "12b5 80b4 8513 5077".split()
+_LETTER_AFTER = """
+    675676896ba76675b754887aec c757da6f7fa465e7f45499c97f 4a8a5bac56f3bc59d76b4fed5f 4e9b5db57f47cc3af7847fff9f 3a9728be4dd8ab6bd8666ccdaf
+    7b66a88dafe675b89425d9a6ad 4bab55ce3ff5dd4bf4875fdfaf 6d9b2a766fc7766ab5677edfbe 3ccb3adc5fc98b3ae7857edf7f 8857787fbfa66357c854a8f9f7
+    4cda2ffc7f7ddf49fc4f59cfdf 2b892c9b4ff7a8a9ea6a8b8fbf 4aa73acd3fc5bb5afb655bdf8f 48bb3cdf5ff84754fd8b78dabf 5c64584c6faaa868fa5478dacf
+    8876b99f9da65386f387697bff 39aa4dd96fc5dc67e5857eff5f ffa8ceffff9499bdd8b90dcfff 4b783a7d4f79784ac66679cf7f 8e7c49c74f89ac77aa527bcfaf
+    5d8a2bc54ffaad59f5688ecf6b 7768589f7ff444a5f564fefbfd 2f9e2edf5fee5a8cfebcf8c5ff 4d895bd62fc9b64be56bcfcbdf 5c5b3bfc5ffa6ca4f783c4d88f
+    7887797d8ff67792d844cc9dca 4de91cef7ffaac5afe8dbecfa8
+""".split()
+#: Share of any sign in ordinary tokens beyond what was measured.
+UNMEASURED = 0.05
+#: Standard deviations from what random characters give up to which the first tests find nothing against them.
+PASSED = 5
+#: Lengths at which a new group of tokens begins.
+LENGTHS = (32, 48, 80)
 #: Share of the added findings that may be ordinary text.
 FALSE_DISCOVERIES = 0.05
 REPLACEMENT = "[SECRET]"
@@ -95,43 +123,78 @@ def _places(token: Column, alphabet: str) -> Column:
     return F.transform(F.split(token, ""), lambda c: F.instr(F.lit(alphabet), c) - 1)
 
 
-def text_chance(token: Column) -> Column:
-    """The chance that ordinary text of this length passes the battery as well as ``token`` does."""
+def _pair_costs() -> Column:
+    """Minus the log chance, in hundredths, of each of ``_SIGNS`` after each other in ordinary tokens."""
+    costs = []
+    for before, after in itertools.product(range(64), repeat=2):
+        kind = _CLASSES[after]
+        of_class = math.exp(-int(_CLASS_AFTER[_CLASSES[before]][kind], 16) / 2)
+        letters = _LETTER_AFTER[before % 26 + 1 if before < 52 else 0]
+        in_class = math.exp(-int(letters[after % 26], 16) / 2) if kind < 2 else (0.1, 0.5)[kind - 2]
+        costs.append(round(-100 * math.log((1 - UNMEASURED) * of_class * in_class + UNMEASURED / 64)))
+    return F.split(F.lit(",".join(map(str, costs))), ",").cast("array<int>")
+
+
+def judged(token: Column) -> Column:
+    """The chance that ordinary text of this length looks as random as ``token``, and the token's group, as a struct."""
     plain = F.translate(F.regexp_replace(token, "=+$", ""), "-_=", "+/+")
     chosen = None
-    for pattern, alphabet, parts in reversed(ENCODINGS):
-        values = _places(plain, alphabet)
-        tests = F.when(F.length(plain) >= 8, _tests(values, len(alphabet), parts))
-        departure = F.length(plain) * TEXT_DEPARTURE
-        deviate = (tests - departure) / F.sqrt(2 * (parts + 1) + 4 * departure)
-        chosen = deviate if chosen is None else F.when(plain.rlike(pattern), deviate).otherwise(chosen)
-    z = F.greatest(F.least(chosen, F.lit(8.0)), F.lit(-8.0))
-    return F.coalesce(1 / (1 + F.exp(-(1.5976 * z + 0.07056 * z * z * z))), F.lit(1.0))
+    for k, (pattern, alphabet, parts) in reversed([*enumerate(ENCODINGS)]):
+        tests = F.when(F.length(plain) >= 8, _tests(_places(plain, alphabet), len(alphabet), parts))
+        # numbers are random digits in ordinary text too, so their pairs tell nothing
+        size = F.lit(0.0 if alphabet == _DIGITS else math.log(len(alphabet)))
+        one = F.struct(tests.alias("tests"), F.lit(parts + 1).alias("freedom"), size.alias("size"), F.lit(k).alias("encoding"))
+        chosen = one if chosen is None else F.when(plain.rlike(pattern), one).otherwise(chosen)
+    n = F.length(plain)
+    costs, places = _pair_costs(), _places(plain, _SIGNS)
+    pairs = F.zip_with(F.slice(places, 1, F.size(places) - 1), F.slice(places, 2, F.size(places) - 1), lambda a, b: F.get(costs, a * 64 + b))
+    likelier = lambda c: F.aggregate(pairs, F.lit(0), lambda x, y: x + y) / 100 - (n - 1) * c["size"]
+
+    def by_tests(c: Column) -> Column:
+        departure = n * TEXT_DEPARTURE
+        return F.greatest(F.least((c["tests"] - departure) / F.sqrt(2 * c["freedom"] + 4 * departure), F.lit(8.0)), F.lit(-8.0))
+
+    passed = lambda c: (c["size"] > 0) & (c["tests"] <= PASSED * F.sqrt(2 * c["freedom"]))
+    group = lambda c: c["encoding"] * (len(LENGTHS) + 1) + sum((n >= least).cast("int") for least in LENGTHS)
+    # each lambda evaluates its argument once
+    steps = F.transform(F.array(chosen), lambda c: F.struct(by_tests(c).alias("z"), F.when(passed(c), F.exp(-F.least(likelier(c), F.lit(60.0)))).alias("pairs"), group(c).alias("group")))
+    normal = lambda z: 1 / (1 + F.exp(-(1.5976 * z + 0.07056 * z * z * z)))
+    return F.get(F.transform(steps, lambda s: F.struct(F.coalesce(F.least(normal(s["z"]), s["pairs"]), F.lit(1.0)).alias("chance"), s["group"].alias("group"))), F.lit(0))
+
+
+def text_chance(token: Column) -> Column:
+    """The chance that ordinary text of this length passes the battery as well as ``token`` does."""
+    return judged(token)["chance"]
 
 
 def token_chances(docs: DataFrame) -> DataFrame:
-    """The chance of each long token of the texts to be ordinary text: a row for each token."""
+    """The chance of each long token of the texts to be ordinary text, and its group: a row for each token."""
     return (with_matches(docs.select("text"), {"tokens": TOKEN}).where(F.size("tokens") > 0)
-            .select(F.explode("tokens").alias("m")).select(text_chance(F.col("m.match")).alias("chance")))
+            .select(F.explode("tokens").alias("m")).select(judged(F.col("m.match")).alias("j")).select("j.chance", "j.group"))
 
 
-def largest_discovery(chances: DataFrame, share: float = FALSE_DISCOVERIES) -> float:
-    """The largest chance that the Benjamini-Hochberg rule still accepts; 0 if it accepts none.
+def largest_discoveries(chances: DataFrame, share: float = FALSE_DISCOVERIES) -> list[float]:
+    """For each group, the largest chance that the Benjamini-Hochberg rule still accepts; 0 if it accepts none.
 
     Chances are counted in a few hundred fixed steps, so only those counts reach the driver.
     """
-    step = F.greatest(F.floor(F.log("chance") * 8), F.lit(-400))
-    bins = sorted((r["step"], r["n"]) for r in chances.groupBy(step.alias("step")).agg(F.count("*").alias("n")).collect())
-    total, below, largest = sum(n for _, n in bins), 0, 0.0
-    for k, n in bins:
-        below += n
-        upper = math.exp((k + 1) / 8)
-        if upper * total <= share * below:
-            largest = upper
-    return largest
-
-
-def with_secrets(docs: DataFrame, largest_chance: float) -> DataFrame:
+    step = F.greatest(F.floor(F.log("chance") * 8), F.lit(-500))
+    bins: list[list[tuple[int, int]]] = [[] for _ in range(len(ENCODINGS) * (len(LENGTHS) + 1))]
+    for r in chances.groupBy("group", step.alias("step")).agg(F.count("*").alias("n")).collect():
+        bins[r["group"]].append((r["step"], r["n"]))
+    out = []
+    for counted in bins:
+        total, below, largest = sum(n for _, n in counted), 0, 0.0
+        for k, n in sorted(counted):
+            below += n
+            upper = math.exp((k + 1) / 8)
+            if upper * total <= share * below:
+                largest = upper
+        out.append(largest)
+    return out
+
+
+def with_secrets(docs: DataFrame, largest_chances: list[float]) -> DataFrame:
     """Each row as the struct ``row``, its ``text``, and its spans ``base`` and ``secrets`` (those and the random tokens).
 
     A span is (start, kind, end): places are code points, the end is exclusive, and
@@ -143,7 +206,8 @@ def with_secrets(docs: DataFrame, largest_chance: float) -> DataFrame:
         F.transform(F.filter("assign", lambda m: F.length(F.regexp_extract(m["match"], ASSIGNMENT, 1)) >= 6), span(0)),
         F.transform(F.filter("access", lambda m: F.length(m["match"]) >= 20), span(1)),
         F.transform("hex", span(2))))
-    random = F.transform(F.filter("tokens", lambda m: text_chance(m["match"]) <= largest_chance), span(3))
+    limits = F.array(*map(F.lit, largest_chances))
+    random = F.transform(F.filter("tokens", lambda m: F.exists(F.array(judged(m["match"])), lambda j: j["chance"] <= F.get(limits, j["group"]))), span(3))
     return rows.select("row", "text", base.alias("base"), random.alias("random")).select(
         "row", "text", "base", F.array_sort(F.concat("base", "random")).alias("secrets"))
 
@@ -159,14 +223,14 @@ def secrets(docs: DataFrame) -> DataFrame:
     Returns doc_id, the number of spans of each fixed format, the SHA-256 of
     their list, the list of all spans (kind:start:end, comma-joined) and n_random.
     """
-    found = with_secrets(docs.select("doc_id", "text"), largest_discovery(token_chances(docs)))
+    found = with_secrets(docs.select("doc_id", "text"), largest_discoveries(token_chances(docs)))
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind]}")
     return found.select("row.doc_id", count(0), count(1), count(2), F.sha2(_listed("base"), 256).alias("base_sha256"), _listed("secrets").alias("spans"), count(3))
 
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with ``REPLACEMENT`` in place of every secret; a column n_chars, if there is one, follows the new text."""
-    found = with_secrets(docs, largest_discovery(token_chances(docs)))
+    found = with_secrets(docs, largest_discoveries(token_chances(docs)))
     nothing = F.struct(F.lit(0).alias("end"), F.lit("").alias("text"))
     whole = F.col("text")
 
