@@ -5,8 +5,9 @@ pre-token into pieces, whatever stands around it. So the pieces of a pre-token
 are counted once, when a task first meets it, and joined to each document's
 pre-token frequencies; the sum is the document's count. Nothing is shuffled.
 
-Texts that hold a special token of the vocabulary, or characters beyond
-the Latin script, go through the tokenizer whole.
+Texts with characters beyond the Latin script are split by the tokenizer's own
+rules, others by an equal and faster pattern. Only texts that hold a special token
+of the vocabulary go through the tokenizer whole.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ _LETTERS, _NUMBERS = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼-¾"
 #: How byte-level BPE splits texts: words, contractions, numbers, other signs and white space, with a space before.
 PRE_TOKEN = re.compile(rf" ?[{_LETTERS}]+|'(?:[stmd]|re|ve|ll)| ?[{_NUMBERS}]+| ?[^\s{_LETTERS}{_NUMBERS}]+|\s+(?!\S)|\s+")
 #: Characters beyond those that PRE_TOKEN knows.
-UNUSUAL = r"[^\t\n\r\x20-\x7e\xa0-ɏ]"
+UNUSUAL = re.compile(r"[^\t\n\r\x20-\x7e\xa0-ɏ]")
 #: Pre-tokens that a Python process remembers before it starts anew.
 REMEMBERED = 1_500_000
 
@@ -50,22 +51,23 @@ def _tokenizer(vocabulary: str):
         tokenizer = Tokenizer.from_str(vocabulary)
         special = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
         _LOADED.clear()
-        _LOADED[vocabulary] = tokenizer, re.compile("|".join([UNUSUAL, *special])), {}
+        _LOADED[vocabulary] = tokenizer, re.compile("|".join(special) or r"(?!)"), {}
     return _LOADED[vocabulary]
 
 
 def count_tokens(texts: list[str | None], vocabulary: str) -> list[int]:
     """The number of tokens of each text; NULL has none. ``vocabulary`` is the JSON of the tokenizer."""
-    tokenizer, whole, pieces = _tokenizer(vocabulary)
-    model = tokenizer.model
+    tokenizer, special, pieces = _tokenizer(vocabulary)
+    model, splitter = tokenizer.model, tokenizer.pre_tokenizer
     out = []
     for text in texts:
         if not text:
             out.append(0)
-        elif whole.search(text):
+        elif special.search(text):
             out.append(len(tokenizer.encode(text, add_special_tokens=False).ids))
         else:
-            frequencies = Counter(PRE_TOKEN.findall(text))
+            unusual = UNUSUAL.search(text)
+            frequencies = Counter([text[a:b] for _, (a, b) in splitter.pre_tokenize_str(text)] if unusual else PRE_TOKEN.findall(text))
             if new := [t for t in frequencies if t not in pieces]:
                 if len(pieces) > REMEMBERED:
                     pieces.clear()
