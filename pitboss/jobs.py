@@ -13,14 +13,14 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pitboss.functions.columns import gaming_day
-from pitboss.plans import audits, daily_measures, feed_views, refresh, reports
+from pitboss.plans import audits, daily_measures, feed_views, patrons, reconciliation, refresh, reports
 from pitboss.plans import sections as S
 from pitboss.session import ensure_checkpoint_dir
-from pitboss.sources.tables import FloorSources, load_sources
+from pitboss.sources.tables import FloorSources, catalog_sources, load_sources, publish_feeds
 
 
 def sources(spark: SparkSession, folder: str) -> FloorSources:
@@ -29,8 +29,7 @@ def sources(spark: SparkSession, folder: str) -> FloorSources:
 
 def report_clock(src: FloorSources) -> dt.date:
     """The latest gaming day present in the machine feed (today if the feed is empty)."""
-    latest = src.device_day.select(F.max(gaming_day()).alias("d")).first()["d"]
-    return latest or reports.today_utc()
+    return src.latest_day or reports.today_utc()
 
 
 def days_before_clock(src: FloorSources, days: int) -> dt.datetime:
@@ -260,6 +259,27 @@ def floor_report_one_month(spark, folder, year: int | None = None, month: int |
     return reports.report_for_month(src, year, month)
 
 
+def floor_report_month_to_date(spark, folder):
+    return reports.month_to_date_report(sources(spark, folder))
+
+
+def floor_report_pooled_recent(spark, folder, as_of: dt.date | None = None, days: int = 3, min_year: int = 2019):
+    src = sources(spark, folder)
+    return reports.pooled_recent_report(src, as_of or report_clock(src), days, min_year)
+
+
+def floor_report_from_catalog(spark, folder: str | None = None, schema: str = "floor",
+                              names: Mapping[str, str] | None = None):
+    """The daily report over eight relations of a catalog schema.
+
+    ``names`` gives the relations not named like their input.  With a ``folder``,
+    its feeds are first published in the schema under these names.
+    """
+    if folder is not None:
+        publish_feeds(spark, folder, schema, names)
+    return reports.daily_report(catalog_sources(spark, schema, names))
+
+
 def floor_report_refresh_table(spark, folder, table: str = "floor_report_recent",
                                as_of: dt.date | None = None, days: int = 3):
     src = sources(spark, folder)
@@ -287,8 +307,22 @@ def floor_report_backfill(spark, folder, location: str | None = None):
     return refresh.backfill_report(src, location)
 
 
+# --- patrons -----------------------------------------------------------------
+
+def patron_reinvestment(spark, folder):
+    return patrons.patron_reinvestment(sources(spark, folder))
+
+
+def carded_play_by_patron(spark, folder):
+    return patrons.carded_play_by_patron(sources(spark, folder))
+
+
 # --- audits ------------------------------------------------------------------
 
+def section_reconciliation(spark, folder):
+    return reconciliation.section_reconciliation(sources(spark, folder))
+
+
 def duplicate_rows_by_table(spark, folder):
     return audits.duplicate_rows_by_table(sources(spark, folder))
 

@@ -42,28 +42,56 @@ def broadcast_if_bounded(df: DataFrame, bound_rows: int, max_rows: int = BROADCA
     return F.broadcast(df) if bound_rows <= max_rows else df
 
 
-def attach_zone(fact: DataFrame, device: DataFrame, zone: DataFrame) -> DataFrame:
+def attach_zone(fact: DataFrame, device: DataFrame, zone: DataFrame, device_rows: int | None = None) -> DataFrame:
     """Fact rows labelled with ``zone_id`` and ``zone_name`` through their device.
 
     Two inner joins: fact to device on ``device_id``, device to zone on
-    ``zone_id``.  A device listed in two zones yields two rows.
+    ``zone_id``.  A device listed in two zones yields two rows.  If
+    ``device_rows``, a bound on the devices, is small enough, the facts are
+    not shuffled.
     """
     dev_zone = (device.select("device_id", "zone_id")
                 .join(F.broadcast(zone.select("zone_id", "zone_name")), "zone_id"))
-    return fact.join(dev_zone, "device_id")
+    return fact.join(dev_zone if device_rows is None else broadcast_if_bounded(dev_zone, device_rows), "device_id")
 
 
-def attach_patron(fact: DataFrame, patron: DataFrame) -> DataFrame:
-    """Fact rows labelled with the patron's ``last_name`` (inner join on ``patron_id``)."""
-    return fact.join(patron.select("patron_id", "last_name"), "patron_id")
+# Shares into which the rows of a hot key are dealt when a join has to shuffle them.
+HOT_KEY_SHARES = 200
 
 
-def device_zone_classes(device: DataFrame, zone: DataFrame,
-                        rules: FloorRules = DEFAULT_RULES) -> DataFrame:
-    """One row per device id: how many of its (device, zone) rows are slot and hybrid.
+def join_spread(fact: DataFrame, dim: DataFrame, key: str, hot: Sequence[int], shares: int = HOT_KEY_SHARES) -> DataFrame:
+    """Inner join on ``key`` that deals the fact rows of ``hot`` keys over many tasks.
+
+    A shuffled join sends all rows of a key to one task.  Here each row of a
+    hot key draws one of ``shares`` numbers, and the few rows of the
+    dimension with that key are repeated for every number.  All other rows
+    keep number 0.  The result is that of the plain join.
+    """
+    share, is_hot = "_share", in_values(key, hot)
+    dealt = fact.withColumn(share, F.when(is_hot, F.pmod(F.monotonically_increasing_id(), F.lit(shares))).otherwise(0).cast("int"))
+    every = F.when(is_hot, F.sequence(F.lit(0), F.lit(shares - 1))).otherwise(F.array(F.lit(0)))
+    return dealt.join(dim.withColumn(share, F.explode(every)), [key, share]).drop(share)
+
+
+def attach_patron(fact: DataFrame, patron: DataFrame, patron_rows: int | None = None,
+                  rules: FloorRules = DEFAULT_RULES) -> DataFrame:
+    """Fact rows labelled with the patron's ``last_name`` (inner join on ``patron_id``).
+
+    Names are broadcast if ``patron_rows``, a bound on the patrons, is small
+    enough.  Otherwise the join is shuffled, with the house patron's many rows
+    dealt over many tasks.
+    """
+    names = patron.select("patron_id", "last_name")
+    if patron_rows is not None and patron_rows <= BROADCAST_ROW_LIMIT:
+        return fact.join(F.broadcast(names), "patron_id")
+    return join_spread(fact, names, "patron_id", [rules.house_patron])
 
-    ``slot_links`` counts zones with a non-NULL, non-hybrid name; ``hybrid_links``
-    counts hybrid zones.  Devices with neither are left out.
+
+def device_zone_links(device: DataFrame, zone: DataFrame, rules: FloorRules = DEFAULT_RULES) -> DataFrame:
+    """One row per device id with a known zone: how many of its (device, zone) rows there are, and of which kind.
+
+    ``zone_links`` counts all, ``slot_links`` zones with a non-NULL,
+    non-hybrid name, and ``hybrid_links`` hybrid zones.
     """
     linked = (device.select("device_id", "zone_id")
               .join(F.broadcast(zone.select("zone_id", "zone_name")), "zone_id"))
@@ -71,11 +99,23 @@ def device_zone_classes(device: DataFrame, zone: DataFrame,
     is_hybrid = in_values("zone_name", rules.hybrid_zones)
     return (linked
             .groupBy("device_id")
-            .agg(F.count(F.when(is_slot, 1)).alias("slot_links"),
-                 F.count(F.when(is_hybrid, 1)).alias("hybrid_links"))
+            .agg(F.count(F.lit(1)).alias("zone_links"), F.count(F.when(is_slot, 1)).alias("slot_links"),
+                 F.count(F.when(is_hybrid, 1)).alias("hybrid_links")))
+
+
+def device_zone_classes(device: DataFrame, zone: DataFrame,
+                        rules: FloorRules = DEFAULT_RULES) -> DataFrame:
+    """The devices of :func:`device_zone_links` that stand in a slot or hybrid zone, with both counts."""
+    return (device_zone_links(device, zone, rules).select("device_id", "slot_links", "hybrid_links")
             .where((F.col("slot_links") > 0) | (F.col("hybrid_links") > 0)))
 
 
+def patron_links(patron: DataFrame, rules: FloorRules = DEFAULT_RULES) -> DataFrame:
+    """One row per patron id: its rows (``patron_links``) and those of them that pass the name test (``name_links``)."""
+    named = passes_name_test("last_name", rules.placeholder_prefixes)
+    return patron.groupBy("patron_id").agg(F.count(F.lit(1)).alias("patron_links"), F.count(F.when(named, 1)).alias("name_links"))
+
+
 def named_patron_counts(patron: DataFrame, rules: FloorRules = DEFAULT_RULES) -> DataFrame:
     """One row per patron id with the number of its rows that pass the name test."""
     return (patron

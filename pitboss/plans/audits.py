@@ -197,7 +197,16 @@ def compare_reports(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def restated_report_days(src: FloorSources, cutoff: dt.datetime) -> DataFrame:
-    """Report rows added or changed once rows loaded after ``cutoff`` are included."""
+    """Report rows added or changed once rows loaded after ``cutoff`` are included.
+
+    Only gaming days with such rows can change, so both reports cover these
+    days alone.  Their list is all that reaches the Spark driver.
+    """
+    if cutoff.tzinfo is None:
+        cutoff = cutoff.replace(tzinfo=dt.timezone.utc)
+    later = F.coalesce(F.col("loaded_at") > F.lit(cutoff), F.lit(True))
+    days = [r["gamingday"] for r in _fact_days(src).where(later).select("gamingday").distinct().collect()]
+    src = src.for_day_set([d for d in days if d is not None], include_unknown=None in days)
     before = compose_sections(src.loaded_by(cutoff), fill=True)
     after = compose_sections(src, fill=True)
     return compare_reports(before, after)

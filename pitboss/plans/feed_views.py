@@ -39,13 +39,13 @@ def played_device_days(src: FloorSources) -> DataFrame:
 
 def device_day_with_zone(src: FloorSources) -> DataFrame:
     """Machine-day meters labelled with every zone of their device."""
-    out = attach_zone(src.device_day, src.device, src.gaming_zone)
+    out = attach_zone(src.device_day, src.device, src.gaming_zone, src.device_rows)
     return out.select(*[f.name for f in DEVICE_DAY.fields], "zone_id", "zone_name")
 
 
 def rating_with_last_name(src: FloorSources) -> DataFrame:
     """Rated sessions labelled with the patron's stored last name (inner join)."""
-    out = attach_patron(src.rating, src.patron)
+    out = attach_patron(src.rating, src.patron, src.patron_rows, src.rules)
     return out.select(*[f.name for f in RATING.fields], "last_name")
 
 

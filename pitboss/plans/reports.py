@@ -20,7 +20,7 @@ import calendar
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -127,6 +127,28 @@ def pooled_report(src: FloorSources, min_year: int = 2019) -> DataFrame:
     return order_by_day(compose_sections(section_src, pooled=True, fill=True))
 
 
+def month_to_date_report(src: FloorSources) -> DataFrame:
+    """Every measure of the daily report added up from the first of the month through each gaming day.
+
+    Days without a report row add nothing and get no row; rows without a day
+    are left out.  A sum skips NULLs and is NULL if there is nothing else.
+    """
+    so_far = (Window.partitionBy("property", F.trunc("gamingday", "month")).orderBy("gamingday")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    daily = compose_sections(src, fill=True).where(F.col("gamingday").isNotNull())
+    return order_by_day(daily.select(*REPORT_KEYS, *[
+        F.sum(f.name).over(so_far).cast(f.dataType).alias(f.name) for f in REPORT_SCHEMA.fields if f.name not in REPORT_KEYS]))
+
+
+def pooled_recent_report(src: FloorSources, as_of: dt.date, days: int = 3, min_year: int = 2019) -> DataFrame:
+    """Rows of the pooled report from ``as_of - days`` on, inclusive and with no upper bound.
+
+    All-property totals are per day, so reading only these days leaves them whole.
+    """
+    start = max(as_of - dt.timedelta(days=days), dt.date(min_year, 1, 1))
+    return pooled_report(src.for_days(start, None), min_year)
+
+
 def today_utc() -> dt.date:
     return dt.datetime.now(dt.timezone.utc).date()
 

@@ -189,8 +189,8 @@ def _session_rollup(prefix: str, present: Column, weight: Column, out: Sequence[
     return cols
 
 
-def rated_play_measures(src: FloorSources, keys: Sequence[str]) -> DataFrame:
-    """The four carded sections per key from one pass over ``rating``.
+def rated_play_measures(src: FloorSources, keys: Sequence[str], names: Sequence[str] = tuple(_CARDED)) -> DataFrame:
+    """The carded sections ``names`` (all four by default) per key from one pass over ``rating``.
 
     Kept sessions are closed, on device types 1 to 3, with a patron id:
 
@@ -205,17 +205,23 @@ def rated_play_measures(src: FloorSources, keys: Sequence[str]) -> DataFrame:
     table of patrons with real names (table and total need one), and the
     second step counts patron rows as distinct patrons.  ``*_present`` marks
     keys where a section has at least one kept session.
+
+    Only device types that the wanted sections keep are read, and the zone and
+    name joins are left out where no wanted section needs them.
     """
     r = src.rules
-    classes = broadcast_if_bounded(device_zone_classes(src.device, src.gaming_zone, r), src.device_rows)
+    wanted = {_CARDED[name][0]: _CARDED[name][1] for name in names}
+    kept_types = {"slot": r.slot_device_types, "hyb": r.slot_device_types, "tbl": r.table_device_types, "tot": r.rated_device_types}
     sessions = (src.rating
                 .where((F.col("status") == F.lit(r.closed_status))
-                       & in_values("device_type", r.rated_device_types)
+                       & in_values("device_type", sorted({t for prefix in wanted for t in kept_types[prefix]}))
                        & F.col("patron_id").isNotNull())
                 .select("property", "year", "month", "day", "patron_id", "device_id", "device_type",
                         "game_id", "seconds", "cash_buy_in", "total_buy_in", "walk_with")
-                .join(classes, "device_id", "left")
                 .withColumn("gamingday", gaming_day()))
+    if wanted.keys() & {"slot", "hyb"}:
+        classes = broadcast_if_bounded(device_zone_classes(src.device, src.gaming_zone, r), src.device_rows)
+        sessions = sessions.join(classes, "device_id", "left")
     carded = F.col("patron_id") != F.lit(r.house_patron)
     machine = in_values("device_type", r.slot_device_types) & carded
     table = in_values("device_type", r.table_device_types) & (
@@ -228,9 +234,10 @@ def rated_play_measures(src: FloorSources, keys: Sequence[str]) -> DataFrame:
         "tot": F.when(carded, one),
     }
     per_patron = (sessions.groupBy(*keys, "patron_id")
-                  .agg(*[c for prefix, w in weights.items() for c in _session_sums(prefix, w)]))
-    names = broadcast_if_bounded(named_patron_counts(src.patron, r), src.patron_rows)
-    per_patron = per_patron.join(names, "patron_id", "left")
+                  .agg(*[c for prefix in wanted for c in _session_sums(prefix, weights[prefix])]))
+    if wanted.keys() & {"tbl", "tot"}:
+        named_patrons = broadcast_if_bounded(named_patron_counts(src.patron, r), src.patron_rows)
+        per_patron = per_patron.join(named_patrons, "patron_id", "left")
     named = F.col("name_links") > 0
     presence = {
         "slot": F.col("slot_rows") > 0,
@@ -240,7 +247,7 @@ def rated_play_measures(src: FloorSources, keys: Sequence[str]) -> DataFrame:
     }
     weight = {"slot": one, "hyb": one, "tbl": F.col("name_links"), "tot": F.col("name_links")}
     aggs = []
-    for name, (prefix, out) in _CARDED.items():
+    for prefix, out in wanted.items():
         aggs.append(F.count(F.when(presence[prefix], 1)).alias(f"{prefix}_present"))
         aggs += _session_rollup(prefix, presence[prefix], weight[prefix], out)
     return per_patron.groupBy(*keys).agg(*aggs)
@@ -249,7 +256,7 @@ def rated_play_measures(src: FloorSources, keys: Sequence[str]) -> DataFrame:
 def _carded_section(src: FloorSources, name: str, pooled: bool) -> DataFrame:
     keys = section_keys(pooled)
     prefix, out = _CARDED[name]
-    m = rated_play_measures(src, keys)
+    m = rated_play_measures(src, keys, [name])
     return m.where(F.col(f"{prefix}_present") > 0).select(*keys, *out)
 
 
@@ -285,7 +292,11 @@ def free_play_daily(src: FloorSources, pooled: bool = False) -> DataFrame:
     denominator of all rates and summed as exact integers; the one division
     per group happens at the end, in double precision.
     """
-    keys = section_keys(pooled)
+    return free_play_measures(src, section_keys(pooled))
+
+
+def free_play_measures(src: FloorSources, keys: Sequence[str]) -> DataFrame:
+    """The measures of :func:`free_play_daily` by other columns of ``patron_day``."""
     mult, denom = rate_multiplier("site_id", src.rules)
     scaled = F.col("points_used") * mult
     cash = F.col("noncashable_used")
@@ -319,7 +330,8 @@ def signups_daily(src: FloorSources, pooled: bool = False) -> DataFrame:
 # Table ledger: table_shift -> table games and poker
 # ---------------------------------------------------------------------------
 
-def _ledger_win(s) -> tuple[Column, Column]:
+def ledger_win(s) -> tuple[Column, Column]:
+    """Drop and win of a table ledger, from ``s(column)``, the sum of each column."""
     drop = s("posted_drop") + s("audit_adj") + s("marker") + s("marker_adj")
     win = ((s("closer") + s("closer_adj")) - (s("opener") + s("opener_adj"))
            + (s("credit") + s("credit_adj")) - (s("fill") + s("fill_adj"))
@@ -347,14 +359,14 @@ def ledger_measures(src: FloorSources, keys: Sequence[str]) -> DataFrame:
 
 
 def _table_games_from(m: DataFrame, keys: Sequence[str]) -> DataFrame:
-    drop, win = _ledger_win(lambda c: F.col(f"tbl_{c}"))
+    drop, win = ledger_win(lambda c: F.col(f"tbl_{c}"))
     return m.where(F.col("tbl_rows") > 0).select(
         *keys, drop.cast(MONEY_OUT).alias("proptabledrop"), win.cast(MONEY_OUT).alias("proptablegrosswin"),
         F.col("tbl_mpl").cast(MONEY_OUT).alias("tablempl"))
 
 
 def _poker_from(m: DataFrame, keys: Sequence[str]) -> DataFrame:
-    _, win = _ledger_win(lambda c: F.col(f"pk_{c}"))
+    _, win = ledger_win(lambda c: F.col(f"pk_{c}"))
     return m.where(F.col("pk_rows") > 0).select(*keys, win.cast(MONEY_OUT).alias("proppokerwin"))
 
 
@@ -399,7 +411,7 @@ def section_groups(src: FloorSources, pooled: bool, names: Sequence[str]) -> lis
     groups: list[tuple[DataFrame, list[str]]] = []
     carded = [n for n in _CARDED if n in wanted]
     if carded:
-        rated = rated_play_measures(src, keys)
+        rated = rated_play_measures(src, keys, carded)
         cols = []
         for name in carded:
             prefix, out = _CARDED[name]
@@ -409,12 +421,12 @@ def section_groups(src: FloorSources, pooled: bool, names: Sequence[str]) -> lis
         lg = ledger_measures(src, keys)
         cols = []
         if "table_games_daily" in wanted:
-            drop, win = _ledger_win(lambda c: F.col(f"tbl_{c}"))
+            drop, win = ledger_win(lambda c: F.col(f"tbl_{c}"))
             cols += _gated(F.col("tbl_rows") > 0, {"proptabledrop": drop.cast(MONEY_OUT),
                                                     "proptablegrosswin": win.cast(MONEY_OUT),
                                                     "tablempl": F.col("tbl_mpl").cast(MONEY_OUT)})
         if "poker_daily" in wanted:
-            _, win = _ledger_win(lambda c: F.col(f"pk_{c}"))
+            _, win = ledger_win(lambda c: F.col(f"pk_{c}"))
             cols += _gated(F.col("pk_rows") > 0, {"proppokerwin": win.cast(MONEY_OUT)})
         groups.append((lg.select(*keys, *cols), sorted(wanted & {"table_games_daily", "poker_daily"})))
     if "hybrid_floor_daily" in wanted:

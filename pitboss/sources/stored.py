@@ -36,7 +36,13 @@ def with_partitions(df: DataFrame, schema: T.StructType = REPORT_SCHEMA) -> Data
 
 
 def replace_table(df: DataFrame, table: str) -> DataFrame:
-    """Create or replace catalog table ``table`` with ``df`` and read it back."""
+    """Create or replace catalog table ``table`` with ``df`` and read it back.
+
+    The rows are computed and kept in the checkpoint folder first, so a
+    computation that fails leaves the old table as it was.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()
     df.write.mode("overwrite").format("parquet").saveAsTable(table)
     return df.sparkSession.table(table)
 
@@ -55,7 +61,14 @@ def materialize_report(df: DataFrame, target: str) -> DataFrame:
 
 def write_partitions(df: DataFrame, location: str, schema: T.StructType = REPORT_SCHEMA,
                      whole: bool = False) -> None:
-    """Write rows, replacing only the year/month partitions they fall in, or the ``whole`` table."""
+    """Write rows, replacing only the year/month partitions they fall in, or the ``whole`` table.
+
+    Replacing a whole table removes the old rows before new ones are written, so
+    the new ones are computed and kept in the checkpoint folder before.
+    """
+    if whole:
+        ensure_checkpoint_dir(df.sparkSession)
+        df = df.checkpoint()
     (with_partitions(df, schema).write.mode("overwrite")
      .option("partitionOverwriteMode", "static" if whole else "dynamic")
      .partitionBy(*PARTITION_COLUMNS).parquet(location))

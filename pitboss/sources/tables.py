@@ -1,15 +1,17 @@
 """Reading the floor feeds with declared schemas.
 
-``read_feed`` reads one Parquet location, checks its schema against the
-declared one and returns exactly the declared columns.  ``load_sources``
-bundles the eight feeds as a :class:`FloorSources`, which also knows how to
-narrow fact rows to a range of gaming days or to the rows loaded by a
-cutoff, in a form the Parquet reader can use to skip data.
+``read_feed`` reads one Parquet location, checks the schema of each of its
+files against the declared one and returns exactly the declared columns.
+``load_sources`` bundles the eight feeds as a :class:`FloorSources`, and
+``catalog_sources`` does so for tables and views found by name.  The bundle
+also knows how to narrow fact rows to a range of gaming days or to the rows
+loaded by a cutoff, in a form the Parquet reader can use to skip data.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -28,6 +30,10 @@ class SchemaMismatch(ValueError):
     """A feed lacks a declared column or holds it with another type."""
 
 
+class MissingRelation(LookupError):
+    """The catalog has no table or view of the name given for an input."""
+
+
 def check_schema(actual: T.StructType, declared: T.StructType, name: str = "feed") -> None:
     """Raise :class:`SchemaMismatch` unless every declared column exists with its type."""
     have = {f.name.lower(): f.dataType for f in actual.fields}
@@ -46,22 +52,51 @@ def check_schema(actual: T.StructType, declared: T.StructType, name: str = "feed
 def conform(df: DataFrame, declared: T.StructType, name: str = "feed") -> DataFrame:
     """Check ``df`` against ``declared`` and keep the declared columns in order."""
     check_schema(df.schema, declared, name)
-    return df.select(*[F.col(f.name) for f in declared.fields])
+    return df.select(*[F.col(f.name).alias(f.name) for f in declared.fields])
+
+
+# Footers of a feed's files that are read at the same time.
+FOOTERS_AT_ONCE = 32
+
+
+def check_files(spark: SparkSession, files: Iterable[str], declared: T.StructType, name: str = "feed",
+                base: str | None = None) -> None:
+    """Raise :class:`SchemaMismatch` if any of the Parquet ``files`` lacks a declared column or retypes it.
+
+    Spark takes the schema of a folder from one of its files and reads
+    columns that others lack as NULL.  So each file's footer is read, by a
+    Spark task of its own.  Columns that come from folder names under ``base``
+    count as the file's.
+    """
+    reader = spark.read.option("basePath", base) if base else spark.read
+
+    def check(file: str) -> None:
+        check_schema(reader.parquet(file).schema, declared, f"{name}, file {file}")
+
+    with ThreadPoolExecutor(max_workers=FOOTERS_AT_ONCE) as pool:
+        list(pool.map(check, files))
 
 
 def read_feed(spark: SparkSession, location: str, schema: T.StructType, name: str = "feed") -> DataFrame:
-    """Read a Parquet feed, rejecting it if its schema differs from ``schema``.
+    """Read a Parquet feed, rejecting it if the schema of any file differs from ``schema``.
 
-    The file schema comes from the Parquet footers; nothing is coerced.
+    File schemas come from the Parquet footers; nothing is coerced.
     """
-    return conform(spark.read.parquet(location), schema, name)
+    df = spark.read.parquet(location)
+    feed = conform(df, schema, name)
+    files = df.inputFiles()
+    if len(files) > 1:
+        check_files(spark, files, schema, name, location)
+    return feed
 
 
-def scan_source(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
-    """Read a named relation: a catalog table, or Parquet files at a path, checked against ``schema``."""
-    if "/" not in location and ":" not in location and spark.catalog.tableExists(location):
-        return conform(spark.table(location), schema, location)
-    return read_feed(spark, location, schema, location)
+def scan_source(spark: SparkSession, location: str, schema: T.StructType, name: str | None = None) -> DataFrame:
+    """Read a relation of the catalog by its name, or Parquet files at a path, checked against ``schema``."""
+    if "/" not in location and ":" not in location:
+        if not spark.catalog.tableExists(location):
+            raise MissingRelation(f"{name or location}: no table or view {location}")
+        return conform(spark.table(location), schema, name or location)
+    return read_feed(spark, location, schema, name or location)
 
 
 def feed_location(folder: str, name: str) -> str:
@@ -134,6 +169,23 @@ class FloorSources:
         """Rows of the patron dimension: a bound on the named-patron table's size."""
         return self.patron.count()
 
+    @cached_property
+    def latest_day(self) -> dt.date | None:
+        """The latest gaming day of the machine meters, or None without any.
+
+        The last year comes from its column alone; months and days are then read
+        for that year only.
+        """
+        earlier = F.lit(True)
+        while True:
+            year = self.device_day.where(earlier).agg(F.max("year")).first()[0]
+            if year is None:
+                return None
+            day = self.device_day.where(F.col("year") == year).agg(F.max(gaming_day())).first()[0]
+            if day is not None:
+                return day
+            earlier = F.col("year") < year
+
     def with_dimension_bounds(self) -> "FloorSources":
         """Count the device and patron dimensions concurrently, once, for broadcast decisions."""
         missing = [n for n in ("device_rows", "patron_rows") if n not in self.__dict__]
@@ -148,7 +200,10 @@ class FloorSources:
         return {name: getattr(self, name) for name in FACT_TABLES}
 
     def with_facts(self, **facts: DataFrame) -> "FloorSources":
-        return replace(self, **facts)
+        """The same dimensions, with what is known of their sizes, and other fact rows."""
+        other = replace(self, **facts)
+        other.__dict__.update({n: self.__dict__[n] for n in ("device_rows", "patron_rows") if n in self.__dict__})
+        return other
 
     def for_days(self, start: dt.date | None = None, end: dt.date | None = None) -> "FloorSources":
         """Fact rows of gaming days in ``[start, end]``; dimensions stay whole.
@@ -166,8 +221,9 @@ class FloorSources:
         for n, df in self.facts().items():
             day = day_column(n)
             cond = day.isin(days) if days else F.lit(False)
-            if days and n != "signup":
-                cond = cond & F.col("year").between(days[0].year, days[-1].year)
+            if days and n != "signup":  # tests on single columns let the scan skip other days
+                for part in ("year", "month", "day"):
+                    cond = cond & F.col(part).isin(sorted({getattr(d, part) for d in days}))
             if include_unknown:
                 cond = cond | day.isNull()
             out[n] = df.where(cond)
@@ -199,3 +255,38 @@ def load_sources(spark: SparkSession, folder: str, rules: FloorRules = DEFAULT_R
     with ThreadPoolExecutor(max_workers=len(SCHEMAS)) as pool:
         frames = dict(zip(SCHEMAS, pool.map(read, SCHEMAS)))
     return FloorSources(rules=rules, **frames)
+
+
+def relation_names(schema: str, names: Mapping[str, str] | None = None) -> dict[str, str]:
+    """The full, quoted name of each input in a catalog schema; ``names`` gives those that differ from the input's own."""
+    unknown = set(names or {}) - set(SCHEMAS)
+    if unknown:
+        raise ValueError(f"no such inputs: {', '.join(sorted(unknown))}")
+    quoted = ".".join(f"`{part}`" for part in schema.split("."))
+    return {name: f"{quoted}.`{(names or {}).get(name, name)}`" for name in SCHEMAS}
+
+
+def catalog_sources(spark: SparkSession, schema: str, names: Mapping[str, str] | None = None,
+                    rules: FloorRules = DEFAULT_RULES) -> FloorSources:
+    """The eight inputs read by name from a catalog schema.
+
+    Tables and views serve alike, and the case of names doesn't matter.  A
+    missing relation raises :class:`MissingRelation`, a missing or retyped
+    column :class:`SchemaMismatch`; further columns have no effect.
+    """
+    relations = relation_names(schema, names)
+    return FloorSources(rules=rules, **{n: scan_source(spark, r, SCHEMAS[n], n) for n, r in relations.items()})
+
+
+def publish_feeds(spark: SparkSession, folder: str, schema: str, names: Mapping[str, str] | None = None) -> None:
+    """Publish the Parquet feeds of ``folder`` as views in a catalog schema, which is created if need be.
+
+    A view shows every row of its feed and copies none.  Views of an earlier
+    run are replaced; a table that already has one of the names is left alone
+    and stops the run.
+    """
+    load_sources(spark, folder)  # a feed with other columns is not published
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {'.'.join(f'`{part}`' for part in schema.split('.'))}")
+    for name, relation in relation_names(schema, names).items():
+        location = feed_location(folder, name).replace("`", "``")
+        spark.sql(f"CREATE OR REPLACE VIEW {relation} AS SELECT * FROM parquet.`{location}`")

@@ -2,7 +2,8 @@
 
 Each micro-batch of new fact rows is handled in two idempotent steps:
 
-1. **Land.**  The batch's rows are written to a landing table per feed,
+1. **Land.**  The files of the batch are checked against the declared schemas.
+   Their rows are read once and written to a landing table per feed,
    partitioned by gaming day and batch id.  A replayed batch (after a stop
    or a failed attempt) has the same rows, recorded in the stream's offset
    log, and replaces its own partitions, so nothing is landed twice.
@@ -32,9 +33,10 @@ from pitboss.plans import sections as S
 from pitboss.plans.reports import REPORT_KEYS, REPORT_SCHEMA, compose_sections
 from pitboss.sources.schemas import FACT_TABLES, SCHEMAS
 from pitboss.sources.stored import path_is_missing, read_stored, upsert_by_keys
-from pitboss.sources.tables import FloorSources, day_column
+from pitboss.sources.tables import FloorSources, check_files, day_column
 
 FEED_COLUMN = "_feed"
+FILE_COLUMN = "_file"
 
 CARDED_SLOT_SCHEMA = T.StructType([
     T.StructField("property", T.StringType(), True),
@@ -52,7 +54,7 @@ def read_feed_stream(spark: SparkSession, name: str, location: str,
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(location).withColumn(FEED_COLUMN, F.lit(name))
+    return reader.parquet(location).select("*", F.lit(name).alias(FEED_COLUMN), F.col("_metadata.file_path").alias(FILE_COLUMN))
 
 
 def _landing(root: str, name: str) -> str:
@@ -106,6 +108,9 @@ class DayRestater:
     def _land(self, batch: DataFrame, batch_id: int) -> list[DataFrame]:
         spark = batch.sparkSession
         touched = []
+        files = batch.select(FEED_COLUMN, FILE_COLUMN).distinct().collect()  # as many as one trigger takes
+        for name in self.feeds:
+            check_files(spark, [f[FILE_COLUMN] for f in files if f[FEED_COLUMN] == name], SCHEMAS[name], name)
         for name in self.feeds:
             cols = SCHEMAS[name].fieldNames()
             rows = (batch.where(F.col(FEED_COLUMN) == F.lit(name)).select(*cols)
@@ -131,7 +136,11 @@ class DayRestater:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        touched = self._land(batch, batch_id)
+        batch = batch.persist()
+        try:
+            touched = self._land(batch, batch_id)
+        finally:
+            batch.unpersist()
         days = [r["gamingday"] for r in reduce(DataFrame.unionByName, touched).distinct().collect()]
         known = [d for d in days if d is not None]
         if not days:
@@ -186,7 +195,3 @@ def read_floor_report(spark: SparkSession, result: str) -> DataFrame:
 
 def read_carded_slot(spark: SparkSession, result: str) -> DataFrame:
     return read_stored(spark, result, CARDED_SLOT_SCHEMA)
-
-
-def utc_midnight(day: dt.date) -> dt.datetime:
-    return dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)

@@ -20,8 +20,7 @@ from tests.oracle import FACTS, sql_rows
 
 HYBRID = {"ZONE W", "WT"}
 #: Sections stated in SQL of their own; the others are worked out here.
-IN_SQL = {"free_play": ["allfspused", "eprused"], "hybrid_floor": ["hybridunits", "prophybridestcashdrop", "prophybridwin"],
-          "signups": ["newsignups"]}
+IN_SQL = {"free_play": ["allfspused", "eprused"], "signups": ["newsignups"]}
 
 
 class Sum:
@@ -74,12 +73,36 @@ def _rated(tables: dict, pooled: bool, keeps) -> dict[tuple, tuple]:
     return {k: (len(p), s.value, c.value, less(b.value, w.value)) for k, (p, s, c, b, w) in out.items()}
 
 
+def zones_of_devices(tables: dict) -> dict[int, list[str | None]]:
+    """The name of each known zone that a device stands in, repeats included."""
+    zones = defaultdict(list)
+    for zone in tables["gaming_zone"]:
+        for device in tables["device"]:
+            if device["zone_id"] is not None and device["zone_id"] == zone["zone_id"]:
+                zones[device["device_id"]].append(zone["zone_name"])
+    return zones
+
+
+def machines(tables: dict, name: str, pooled: bool = False) -> dict[tuple, tuple]:
+    """Meters of the slot floor (idle machines too) or of hybrid machines that were played."""
+    zones, hybrid, groups = zones_of_devices(tables), name == "hybrid_floor", defaultdict(list)
+    for row in tables["device_day"]:
+        plays = row["play_count"]
+        if plays is not None and (plays > 0 if hybrid else plays >= 0) and row["device_id"] is not None:
+            for zone in zones[row["device_id"]]:
+                if zone is not None and (zone in HYBRID) == hybrid:
+                    groups[_key(row, pooled)].append(row)
+    out = {}
+    for key, rows in groups.items():
+        coins_in, coins_out, jackpots, drop = (sum(v) if v else None for v in (
+            [r[c] for r in rows if r[c] is not None] for c in ("coin_in", "coin_out", "jackpot", "est_cash_drop")))
+        units, win = sum(r["asset_num"] is not None for r in rows), less(less(coins_in, coins_out), jackpots)
+        out[key] = (units, drop, win) if hybrid else (units, coins_in, win, drop)
+    return out
+
+
 def carded(tables: dict, name: str, pooled: bool = False) -> dict[tuple, tuple]:
-    zone = {z["zone_id"]: z["zone_name"] for z in tables["gaming_zone"]}
-    zones, named = defaultdict(list), defaultdict(int)
-    for device in tables["device"]:
-        if device["zone_id"] in zone:
-            zones[device["device_id"]].append(zone[device["zone_id"]])
+    zones, named = zones_of_devices(tables), defaultdict(int)
     for patron in tables["patron"]:
         last = patron["last_name"]
         named[patron["patron_id"]] += last is not None and last[:7] not in ("Refused", "Unknown")
@@ -122,7 +145,8 @@ def section(folder: str, name: str, pooled: bool = False, loaded_by: dt.datetime
         rows = sql_rows(folder, reference_sql(f"{name}_{'pooled' if pooled else 'daily'}"), loaded_by)
         return {r[:keys]: r[keys:] for r in rows}
     tables = read(folder, loaded_by)
-    return ledger(tables, name, pooled) if name in ("table_games", "poker") else carded(tables, name, pooled)
+    worked_out = ledger if name in ("table_games", "poker") else machines if name in ("slot_floor", "hybrid_floor") else carded
+    return worked_out(tables, name, pooled)
 
 
 def section_rows(folder: str, name: str, pooled: bool = False) -> list[tuple]:
@@ -137,8 +161,10 @@ def report(folder: str, pooled: bool = False, loaded_by: dt.datetime | None = No
     zero = {"double": 0.0, "bigint": 0, "decimal(38,2)": Decimal("0.00")}
     chosen = names or list(columns)
     sections = {n: section(folder, n, pooled, loaded_by) for n in chosen}
-    out = []
-    for spine in sql_rows(folder, reference_sql("slot_floor_daily"), loaded_by, machine_years_from=2019 if pooled else None):
+    tables, out = read(folder, loaded_by), []
+    if pooled:
+        tables["device_day"] = [r for r in tables["device_day"] if r["year"] is not None and r["year"] >= 2019]
+    for spine in [k + v for k, v in machines(tables, "slot_floor").items()]:
         key = spine[1:2] if pooled else spine[:2]
         measures = {}
         for n in chosen:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from pitboss import jobs
@@ -11,7 +13,7 @@ from tests import plain_report as plain
 from tests.oracle import assert_same_rows, rows_of
 from tests.test_random_floors import floor, write_floor
 
-SECTIONS = ["carded_slot", "carded_hybrid", "carded_table", "carded_total", "table_games", "poker"]
+SECTIONS = ["carded_slot", "carded_hybrid", "carded_table", "carded_total", "table_games", "poker", "hybrid_floor"]
 
 
 @pytest.fixture(scope="module", params=["sf0001", "odd", 11, 23])
@@ -30,6 +32,15 @@ def test_section(spark, folder, name, pooled):
     assert_same_rows(rows_of(df), plain.section_rows(folder, name, pooled), df.columns)
 
 
+def test_slot_floor_in_order(spark, folder):
+    expected = sorted(plain.section_rows(folder, "slot_floor"), key=lambda r: (r[1] is None, r[1] or dt.date.min, r[0] is None, r[0] or ""))
+    df = jobs.slot_floor_sorted(spark, folder)
+    assert_same_rows(rows_of(df), expected, df.columns, ordered=True)
+    signups = {(p, dt.date(int(y), int(m), int(d))): n for p, y, m, d, n in rows_of(jobs.signups_by_text_parts(spark, folder)) if y}
+    with_signups = jobs.spine_with_signups_by_parts(spark, folder)
+    assert_same_rows(rows_of(with_signups), [r + (signups.get(r[:2]) if r[0] else None,) for r in expected], with_signups.columns)
+
+
 @pytest.mark.parametrize("pooled", [False, True])
 def test_report_in_order(spark, folder, pooled):
     df = (jobs.floor_report_pooled if pooled else jobs.floor_report_daily)(spark, folder)

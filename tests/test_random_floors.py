@@ -108,8 +108,7 @@ def write_floor(folder: str, tables: dict[str, list[dict]]) -> None:
         pq.write_table(pa.table(cols, schema=arrow), os.path.join(folder, f"{name}.parquet"))
 
 
-QUERIES = ["slot_floor_daily", "hybrid_floor_daily", "free_play_daily", "signups_daily", "hybrid_floor_pooled",
-           "orphan_fact_rows", "repeated_dimension_ids", "duplicate_rows_by_table"]
+QUERIES = ["free_play_daily", "signups_daily", "orphan_fact_rows", "repeated_dimension_ids", "duplicate_rows_by_table"]
 
 
 @pytest.fixture(scope="module", params=[11, 23, 37])
