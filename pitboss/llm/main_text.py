@@ -21,7 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitboss.llm.tables import read_table
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""", re.S)
+#: In a tag, a quote opens a value only right after an equals sign.
+_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*+(?:"[^"]*"|'[^']*')?+)*+)>|<[!?/][^>]*>""", re.S)
+_BUTTON_END = re.compile(r"</button", re.I)
 _ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 #: Elements whose content is never markup or never read.
 RAW = frozenset("script style noscript template textarea iframe svg math object select title head".split())
@@ -30,6 +32,9 @@ BLOCKS = frozenset("""address article aside blockquote body center dd details di
     footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Open elements that end where one of these begins.
+ENDED_BY = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr"),
+            **dict.fromkeys(("tbody", "thead", "tfoot"), ("td", "th", "tr", "tbody", "thead", "tfoot"))}
 LEFT_OUT = frozenset("nav aside footer menu dialog button".split())
 ARTICLE = frozenset(("article", "main"))
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alert".split())
@@ -157,12 +162,14 @@ def blocks(page: str) -> list[tuple[str, _Element, int]]:
                 if open_.parent:
                     here = open_.parent
             elif tag not in VOID:
-                if here.tag == "p" or here.tag == tag == "li" or here.tag in ("dd", "dt") and tag in ("dd", "dt"):
-                    here = here.parent  # these end where the next block begins
+                if here.tag == "p":
+                    here = here.parent  # it ends where the next block begins
+                while here.tag in ENDED_BY.get(tag, ()):
+                    here = here.parent
                 here = _element(tag, attributes, here)
         elif tag == "button" and not closing:
-            after = page.lower().find("</button", at)
-            at = after if after >= 0 else at
+            after = _BUTTON_END.search(page, at)
+            at = after.start() if after else at
     close_block()
     return _without_suspects(found)
 
@@ -176,6 +183,9 @@ def main_text(page: str | None) -> str:
     for words, element, in_links in found:
         points = _points(words)
         holder = element.parent if element.tag in ("p", "li", "pre", "blockquote") and element.parent else element
+        table = next((e for e in element.and_above() if e.tag == "table"), None) if element.tag in ("td", "th") else None
+        if table:  # the cells of a table belong together, and short ones prove nothing
+            holder, points = table, points - 1
         for share in (1, 0.5):
             if holder:
                 holder.points += points * share
