@@ -120,16 +120,19 @@ def mixture(docs: DataFrame, shards: int = SHARDS, seed: int = 1) -> DataFrame:
     """The mix itself: each drawn document once for each time it is read, with its ``shard``.
 
     ``docs`` has doc_id, text, source and any other columns; a column named shard is
-    replaced. The rows of a shard lie together in random order. Documents without
+    replaced. Each shard is one partition, in random order. Documents without
     words, and those the mix leaves out, have no row.
     """
     docs = docs.drop("shard")
     _, drawn = _planned(sized(docs), shards, seed)
-    drawn = F.broadcast(drawn.select(F.col("source").alias("_source"), F.col("block").alias("_block"), "shards"))
-    placed = docs.join(drawn, F.col("source").cast("string").eqNullSafe(F.col("_source")) & (F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(BLOCKS)).cast("int") == F.col("_block")))
-    return (placed.where("text rlike '[^\\\\x20\\\\x09-\\\\x0D]'").select(*docs.columns, F.posexplode("shards").alias("_pass", "shard"))
-            .withColumn("_order", F.xxhash64("doc_id", "_pass", F.lit(seed)))
-            .repartition(shards, "shard").sortWithinPartitions("shard", "_order").select(*docs.columns, "shard"))
+    drawn = F.broadcast(drawn.withColumnsRenamed({"source": "of", "block": "part"}))
+    rows = (docs.where("text rlike '[^\\\\x20\\\\x09-\\\\x0D]'")  # in one column, so that no name can clash
+            .select(F.struct(*docs.columns).alias("row"), F.col("source").cast("string").alias("source"), F.col("doc_id").cast("long").alias("doc_id"))
+            .withColumn("block", _block()))
+    return (rows.join(drawn, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("part")))
+            .select("row", "doc_id", F.posexplode("shards").alias("pass", "shard"))
+            .withColumn("order", F.xxhash64("doc_id", "pass", F.lit(seed)))
+            .repartitionById(shards, F.col("shard")).sortWithinPartitions("order").select("row.*", "shard"))
 
 
 def words_taken(docs: DataFrame, shards: int = SHARDS, seed: int = 1) -> DataFrame:

@@ -6,7 +6,9 @@ import random
 import re
 import time
 
-from pitboss.llm import main_text, personal_data
+from pyspark.sql import functions as F
+
+from pitboss.llm import main_text, mixing, personal_data
 
 STORY = ["A first part, long enough, to tell a story.", "A second part, which ends it, after all."]
 
@@ -59,3 +61,13 @@ def test_long_runs_take_linear_time():
         strict = personal_data.strict_spans(text)
         personal_data.proposed_spans(text, strict)
     assert time.perf_counter() - began < 30
+
+
+def test_mixture_takes_any_column_names_and_fills_every_shard(spark):
+    names = ["shards", "_source", "_block", "row", "of", "part", "order", "pass", "block", "shard"]
+    docs = spark.range(4000).selectExpr("id AS doc_id", "'some words of text' AS text", "concat('s', id % 3) AS source", *[f"id AS {n}" for n in names])
+    mixed = mixing.mixture(docs, shards=16)
+    assert mixed.columns == [c for c in docs.columns if c != "shard"] + ["shard"]
+    assert mixed.where("block <> doc_id OR part <> doc_id").isEmpty()
+    places = mixed.select("shard", F.spark_partition_id().alias("at")).groupBy("at").agg(F.count_distinct("shard").alias("n")).collect()
+    assert len(places) == 16 and {r.n for r in places} == {1}
