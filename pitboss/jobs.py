@@ -317,6 +317,10 @@ def carded_play_by_patron(spark, folder):
     return patrons.carded_play_by_patron(sources(spark, folder))
 
 
+def signup_cohorts(spark, folder):
+    return patrons.signup_cohorts(sources(spark, folder))
+
+
 # --- audits ------------------------------------------------------------------
 
 def section_reconciliation(spark, folder):

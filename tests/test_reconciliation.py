@@ -146,3 +146,26 @@ def test_reinvestment_adds_up_to_both_sections(spark, folder):
         win = less(added(rows, "total_buy_in"), added(rows, "walk_with")) or 0
         want.append((patron, len(days.get(patron, ())), added(rows, "seconds") or 0, win, free.get(patron, 0.0), free.get(patron, 0.0) / float(win) if win > 0 else None))
     assert_same_rows(got, want)
+
+
+def test_cohorts_follow_each_member(spark, folder):
+    enrolled, sessions = {}, {}
+    for row in plain.read(folder)["signup"]:
+        key = row["property"], row["patron_id"]
+        if None not in (*key, row["signup_date"]) and named(row):
+            enrolled[key] = min(enrolled.get(key, row["signup_date"]), row["signup_date"])
+    for (section, prop, day, patron), rows in sessions_by_patron(folder).items():
+        if section == "carded_total_daily" and day is not None:
+            sessions |= {r["rating_id"]: (prop, patron, day, (r["total_buy_in"] or 0) - (r["walk_with"] or 0)) for r in rows}
+    number = lambda day: day.year * 12 + day.month
+    last, want = max(number(day) for _, _, day, _ in sessions.values()), []
+    for prop, month in {(p, day.replace(day=1)) for (p, _), day in enrolled.items()}:
+        cohort = {patron: day for (p, patron), day in enrolled.items() if p == prop and day.replace(day=1) == month}
+        for after in range(last - number(month) + 1):
+            play = [(patron, day, win) for p, patron, day, win in sessions.values()
+                    if p == prop and patron in cohort and day >= cohort[patron] and number(day) == number(month) + after]
+            active = len({patron for patron, _, _ in play})
+            want.append((prop, month, after, len(cohort), active, len({v[:2] for v in play}), sum(v[2] for v in play), active / len(cohort)))
+    df = jobs.signup_cohorts(spark, folder)
+    assert_same_rows(rows_of(df), want, df.columns)
+    assert [t for _, t in df.dtypes] == ["string", "date", "int", "bigint", "bigint", "bigint", "decimal(38,2)", "double"]
