@@ -17,10 +17,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitboss.plans import audits, daily_measures, feed_views, patrons, reconciliation, refresh, reports
+from pitboss.plans import audits, daily_measures, feed_views, patrons, placements, reconciliation, refresh, reports
 from pitboss.plans import sections as S
 from pitboss.session import ensure_checkpoint_dir
-from pitboss.sources.tables import FloorSources, catalog_sources, load_sources, publish_feeds
+from pitboss.sources.schemas import DEVICE_DAY, DEVICE_PLACEMENT
+from pitboss.sources.tables import FloorSources, catalog_sources, feed_location, load_sources, publish_feeds, read_feed
 
 
 def sources(spark: SparkSession, folder: str) -> FloorSources:
@@ -307,6 +308,14 @@ def floor_report_backfill(spark, folder, location: str | None = None):
     return refresh.backfill_report(src, location)
 
 
+# --- machines ----------------------------------------------------------------
+
+def machine_stay_results(spark, folder):
+    log, meters = (read_feed(spark, feed_location(folder, name), schema, name)
+                   for name, schema in (("device_placement", DEVICE_PLACEMENT), ("device_day", DEVICE_DAY)))
+    return placements.machine_stay_results(log, meters)
+
+
 # --- patrons -----------------------------------------------------------------
 
 def patron_reinvestment(spark, folder):

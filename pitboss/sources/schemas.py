@@ -108,6 +108,14 @@ TABLE_SHIFT = _schema(
     ("loaded_at", T.TimestampType()),
 )
 
+#: The log of where devices were put. The report itself doesn't read it.
+DEVICE_PLACEMENT = _schema(
+    ("placement_id", T.LongType()),
+    ("device_id", T.LongType()),
+    ("zone_id", T.LongType()),
+    ("placed_on", T.DateType()),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "device_day": DEVICE_DAY,
     "device": DEVICE,
