@@ -16,6 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import cached_property
 from os import path as _path
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,12 +67,13 @@ def check_files(spark: SparkSession, files: Iterable[str], declared: T.StructTyp
     Spark takes the schema of a folder from one of its files and reads
     columns that others lack as NULL.  So each file's footer is read, by a
     Spark task of its own.  Columns that come from folder names under ``base``
-    count as the file's.
+    count as the file's.  ``files`` are given as Spark lists them, which is as
+    URLs with escaped characters.
     """
     reader = spark.read.option("basePath", base) if base else spark.read
 
     def check(file: str) -> None:
-        check_schema(reader.parquet(file).schema, declared, f"{name}, file {file}")
+        check_schema(reader.parquet(unquote(file)).schema, declared, f"{name}, file {file}")
 
     with ThreadPoolExecutor(max_workers=FOOTERS_AT_ONCE) as pool:
         list(pool.map(check, files))

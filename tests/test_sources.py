@@ -25,11 +25,11 @@ from tests.test_plans import plan_of
 
 def in_two_files(folder: str, into: str, change) -> str:
     """The rating feed as a folder of two files, the second one changed."""
-    table = pq.read_table(os.path.join(folder, "rating.parquet"))
-    os.makedirs(f"{into}/rating")
-    pq.write_table(table.slice(0, 900), f"{into}/rating/a.parquet")
-    pq.write_table(change(table.slice(900)), f"{into}/rating/b.parquet")
-    return f"{into}/rating"
+    table, feed = pq.read_table(os.path.join(folder, "rating.parquet")), f"{into}/rating, 50% é"
+    os.makedirs(feed)
+    pq.write_table(table.slice(0, 900), f"{feed}/a.parquet")
+    pq.write_table(change(table.slice(900)), f"{feed}/b.parquet")
+    return feed
 
 
 def as_doubles(table: pa.Table) -> pa.Table:
