@@ -17,10 +17,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitboss.plans import audits, daily_measures, feed_views, patrons, placements, reconciliation, refresh, reports
+from pitboss.plans import (audits, corrected, daily_measures, feed_views, hours, patrons, placements, reconciliation,
+                           refresh, reports)
 from pitboss.plans import sections as S
 from pitboss.session import ensure_checkpoint_dir
-from pitboss.sources.schemas import DEVICE_DAY, DEVICE_PLACEMENT
+from pitboss.sources.schemas import DEVICE_DAY, DEVICE_PLACEMENT, PATRON, RATING, RATING_CLOSE
 from pitboss.sources.tables import FloorSources, catalog_sources, feed_location, load_sources, publish_feeds, read_feed
 
 
@@ -281,6 +282,12 @@ def floor_report_from_catalog(spark, folder: str | None = None, schema: str = "f
     return reports.daily_report(catalog_sources(spark, schema, names))
 
 
+def floor_report_corrected(spark, folder, location: str | None = None):
+    """The daily report over mended feeds; ``location`` is a new folder for the rows that fit no property or day."""
+    log = read_feed(spark, feed_location(folder, "device_placement"), DEVICE_PLACEMENT, "device_placement")
+    return corrected.corrected_report(sources(spark, folder), log, location or scratch_location(spark, "set-aside"))
+
+
 def floor_report_refresh_table(spark, folder, table: str = "floor_report_recent",
                                as_of: dt.date | None = None, days: int = 3):
     src = sources(spark, folder)
@@ -318,6 +325,12 @@ def machine_stay_results(spark, folder):
 
 # --- patrons -----------------------------------------------------------------
 
+def rated_play_by_hour(spark, folder):
+    feeds = (read_feed(spark, feed_location(folder, name), schema, name)
+             for name, schema in (("rating", RATING), ("rating_close", RATING_CLOSE), ("patron", PATRON)))
+    return hours.rated_play_by_hour(*feeds)
+
+
 def patron_reinvestment(spark, folder):
     return patrons.patron_reinvestment(sources(spark, folder))
 

@@ -116,6 +116,12 @@ DEVICE_PLACEMENT = _schema(
     ("placed_on", T.DateType()),
 )
 
+#: When rated sessions ended. The report itself doesn't read it.
+RATING_CLOSE = _schema(
+    ("rating_id", T.LongType()),
+    ("closed_at", T.TimestampType()),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "device_day": DEVICE_DAY,
     "device": DEVICE,

@@ -207,6 +207,12 @@ class FloorSources:
         other.__dict__.update({n: self.__dict__[n] for n in ("device_rows", "patron_rows") if n in self.__dict__})
         return other
 
+    def with_devices(self, device: DataFrame) -> "FloorSources":
+        """The same facts with another device dimension, which is counted anew."""
+        other = replace(self, device=device)
+        other.__dict__.update({n: self.__dict__[n] for n in ("patron_rows",) if n in self.__dict__})
+        return other
+
     def for_days(self, start: dt.date | None = None, end: dt.date | None = None) -> "FloorSources":
         """Fact rows of gaming days in ``[start, end]``; dimensions stay whole.
 
