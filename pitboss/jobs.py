@@ -17,8 +17,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitboss.plans import (audits, corrected, daily_measures, feed_views, hours, patrons, placements, reconciliation,
-                           refresh, reports)
+from pitboss.plans import (audits, corrected, daily_measures, feed_views, forecast, hours, patrons, placements,
+                           reconciliation, refresh, reports)
 from pitboss.plans import sections as S
 from pitboss.session import ensure_checkpoint_dir
 from pitboss.sources.schemas import DEVICE_DAY, DEVICE_PLACEMENT, PATRON, RATING, RATING_CLOSE
@@ -288,6 +288,10 @@ def floor_report_corrected(spark, folder, location: str | None = None):
     return corrected.corrected_report(sources(spark, folder), log, location or scratch_location(spark, "set-aside"))
 
 
+def floor_report_forecast(spark, folder, as_of: dt.date | None = None, days: int = 7):
+    return forecast.floor_report_forecast(sources(spark, folder), as_of, days)
+
+
 def floor_report_refresh_table(spark, folder, table: str = "floor_report_recent",
                                as_of: dt.date | None = None, days: int = 3):
     src = sources(spark, folder)
