@@ -6,7 +6,8 @@ A call that uses an earlier result names it as ``{"$result": "<call id>"}`` in i
 arguments; such uses form a graph, which is peeled into levels: level 0 needs no result, and
 level n only results of lower levels. Arguments are validated against the
 parameters of their tool, and each linked call is written as canonical JSON: keys
-sorted, no white space, numbers in one form.
+sorted, no white space, and equal numbers written alike (``100``, ``1E2`` and ``100.0``
+all as ``100``).
 
 Only DataFrame and SQL functions run here, and no step gathers a conversation in
 one place: sorting by conversation, level, turn and id gives the order.
@@ -29,6 +30,26 @@ _CALL = [*_KEY, "at"]
 _AT = "coalesce(cast(turn AS string), '')"
 
 
+#: A string, a number, or what stands between them in JSON. Nothing here backtracks, so texts may be of any length.
+JSON_PIECES = r'"(?:[^"\\]++|\\.)*+"|-?[0-9][0-9.E+-]*+|[^"0-9-]++'
+
+
+def _number(written: Column) -> Column:
+    """A JSON number in plain digits without needless zeros, or with an exponent where 38 digits can't hold it."""
+    value = written.try_cast("double")
+    plain = F.coalesce(*[F.when(d.cast("double") == value, d.cast("string")) for d in (written.try_cast(f"decimal(38,{n})") for n in (0, 18, 38))])
+    plain = F.when(written.contains("E"), F.coalesce(plain, F.regexp_replace(written, r"\.0E", "E"))).otherwise(written)
+    short = F.when(plain.contains(".") & ~plain.contains("E"), F.regexp_replace(plain, r"\.?0+$", "")).otherwise(plain)
+    return F.when(short == "-0", "0").otherwise(short)
+
+
+def with_plain_numbers(json: Column) -> Column:
+    """JSON text, as Spark writes it, with equal numbers written alike. Strings stay as they are."""
+    first = lambda piece: F.substring(piece, 1, 1)
+    pieces = F.transform(F.regexp_extract_all(json, F.lit(JSON_PIECES), F.lit(0)), lambda p: F.when(first(p).rlike("[0-9-]"), _number(p)).otherwise(p))
+    return F.when(json.rlike("[0-9][.E][0-9-]"), F.array_join(pieces, "")).otherwise(json)
+
+
 def _in_turn(*then: str) -> list[Column]:
     """Sorts calls, and what refers to them, by turn. A call without a turn comes first, all else without one last."""
     return [F.when(F.col("turn").isNotNull(), 0).when(F.col("called"), -1).otherwise(1), F.col("turn"), *map(F.col, then)]
@@ -129,5 +150,5 @@ def linked_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> Data
                 F.coalesce("turn", "result.turn").alias("turn"), "call_id", "tool",
                 F.when(F.col("further"), "further result").when(F.col("called").isNull(), "no call").when(F.col("result").isNull(), "unanswered").otherwise("linked").alias("status"),
                 F.when(F.col("called"), F.expr(_problems())).alias("problems"),
-                F.to_json(F.struct(F.col("value").alias("arguments"), F.col("call_id").alias("id"), F.col("tool").alias("name"),
-                                   F.col("result.content").alias("result"))).alias("message")))
+                with_plain_numbers(F.to_json(F.struct(F.col("value").alias("arguments"), F.col("call_id").alias("id"), F.col("tool").alias("name"),
+                                                      F.col("result.content").alias("result")))).alias("message")))
