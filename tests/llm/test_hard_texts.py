@@ -55,9 +55,33 @@ def test_strict_spans_equal_plain_patterns_on_random_texts():
             assert all(b <= start or end <= a for a, b in personal_data.proposed_spans(text, strict) for start, _, end in strict)
 
 
+def test_neighbouring_numbers_are_proposed_apart():
+    for one, two, between in (("212-555-1234", "212-555-9999", " "), ("(212) 555-1234", "(646) 555-9999", " "), ("212.555.1234", "646.555.9999", "/"), ("212 555 1234", "646 555 9999", " - ")):
+        text = f"Call {one}{between}{two} today"
+        found = {text[a:b] for a, b in personal_data.proposed_spans(text, [])}
+        assert {one.lstrip("("), two.lstrip("(")} <= found, (text, found)
+
+
+def test_the_surest_of_overlapping_spans_stays():
+    draw = random.Random(3)
+    for _ in range(500):
+        spans = [(draw.randint(0, 3) / 4, a := draw.randint(0, 40), 3, a + draw.randint(1, 12)) for _ in range(draw.randint(0, 12))]
+        want = []
+        for s in sorted(spans, key=lambda s: (-s[0], s[1], -s[3])):
+            if all(s[3] <= a or b <= s[1] for a, _, b in want):
+                want.append(s[1:])
+        assert personal_data.surest(spans) == sorted(want)
+
+
+def test_drawn_rows_are_those_of_a_full_sort(spark):
+    rows = spark.range(30_000).selectExpr("substring(sha2(cast(id AS string), 256), 1, 14) AS place", "0 AS kind", "array(cast(id AS int)) AS features")
+    for n in (10, 1_000, 50_000):
+        assert personal_data.drawn(rows, n) == rows.orderBy("place").limit(n).collect()
+
+
 def test_long_runs_take_linear_time():
     began = time.perf_counter()
-    for text in ("7" * 1_000_000, "a" * 1_000_000 + "@b", "1.2." * 200_000, "a@" * 300_000, "+1 (743) 555-3824, 555 123 4567; " * 20_000):
+    for text in ("7" * 1_000_000, "a" * 1_000_000 + "@b", "1.2." * 200_000, "a@" * 300_000, "+1 (743) 555-3824, 555 123 4567; " * 20_000, "12 34-56/" * 100_000):
         strict = personal_data.strict_spans(text)
         personal_data.proposed_spans(text, strict)
     assert time.perf_counter() - began < 30
