@@ -6,12 +6,16 @@ item whose passages were reordered is found too.
 
 1. The rolling hashes of all runs of ``SEED`` words of the items set bits in a
    map of fixed size. A pass over the documents keeps only the runs that hit it.
-2. A join on the hash finds which document shares a seed with which item.
+2. A join on the hash finds which document shares a seed with which item. Tiles that
+   cover enough of an item hold several of its seeds, so as many less one may be left
+   out of the join without losing a leak: those that most documents hold. A phrase
+   that is common in documents then pairs none of them with the items that hold it.
 3. Each such pair is tiled: the longest match without a marked word is marked,
    again and again.
 
 Words are letters and digits in lower case; punctuation and white space only
-separate them.
+separate them. A text of fewer than ``SEED`` words has one seed, all its words, so a
+short item leaks only into a document that has just these words.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitboss.llm.tables import read_table, stored, without
@@ -41,14 +45,19 @@ def _seeds(key: str, bitmap: np.ndarray | None):
         for batch in text_batches(batches):
             words = Words(batch.column("text"), lower=True, classes=LETTERS)
             hashes = words.hashes()
-            seeds = window_hashes(hashes, SEED)
+            seeds = np.append(window_hashes(hashes, SEED), np.zeros(min(SEED - 1, len(hashes)), np.uint64))
+            short = (words.counts > 0) & (words.counts < SEED)
+            for n in np.unique(words.counts[short]):
+                begin = words.first[:-1][words.counts == n]
+                seeds[begin] = window_hashes(hashes, n)[begin]
             hit = np.ones(len(seeds), bool)
             if bitmap is not None:
                 place = (seeds >> np.uint64(64 - MAP_BITS)).astype(np.int64)
                 hit = (bitmap[place >> 6] >> (place & 63).astype(np.uint64)) & np.uint64(1) > 0
             at = np.flatnonzero(hit)
             row = np.searchsorted(words.first, at, "right") - 1
-            inside = at + SEED <= words.first[row + 1]  # a window must not run into the next text
+            # a window must not run into the next text
+            inside = (at + SEED <= words.first[row + 1]) | (short[row] & (at == words.first[row]))
             at, row = at[inside], row[inside]
             ends = np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32)
             lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(x)) for x in ((at - words.first[row]).astype(np.int32), seeds[at].view(np.int64))]
@@ -107,13 +116,26 @@ def tiles(doc: list[tuple[int, int]], item: list[tuple[int, int]]) -> list[tuple
     return out
 
 
+def pairing_seeds(items: DataFrame, found: DataFrame) -> DataFrame:
+    """item_id and the seeds by which documents meet the item: all but those that most documents hold.
+
+    Tiles of at least ``SEED`` words that cover ``COVERED`` of an item hold a fixed number of
+    its seeds at least. One less than that is left out, so every such document still meets it.
+    """
+    held = found.select(F.explode(F.array_distinct("seeds")).alias("seed")).groupBy("seed").agg(F.count("*").alias("documents"))
+    spare = F.ceil(F.col("words") * (COVERED / SEED) - 1e-6) - 1
+    rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("documents"), "seed", "place"))
+    return (items.distinct().select("item_id", spare.alias("spare"), F.posexplode("seeds").alias("place", "seed")).join(held, "seed")
+            .withColumn("rank", rank).where("rank > spare").select("item_id", "seed").distinct())
+
+
 def _tiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = batch.to_pylist()
         found = [tiles(list(zip(r["places"], r["seeds"])), list(zip(r["item_places"], r["item_seeds"]))) for r in rows]
         yield pa.RecordBatch.from_arrays([
             batch.column("doc_id"), batch.column("item_id"), batch.column("item_words"),
-            pa.array([sum(t[0] for t in f) for f in found], pa.int32()), pa.array([len(f) for f in found], pa.int32()),
+            pa.array([min(r["item_words"], sum(t[0] for t in f)) for r, f in zip(rows, found)], pa.int32()), pa.array([len(f) for f in found], pa.int32()),
         ], names=["doc_id", "item_id", "item_words", "covered_words", "tiles"])
 
 
@@ -121,21 +143,23 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Which document holds which benchmark item: a row for each such pair.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. Returns doc_id,
-    item_id, item_words, covered_words, tiles and coverage. Items of fewer than
-    ``SEED`` words can't be told from chance and are never found; rows without an
-    id or text have no result. Repeated rows give one result.
+    item_id, item_words, covered_words, tiles and coverage. Rows without an id or
+    words have no result. Repeated rows give one result; where an id stands for
+    several texts, it is the one with the highest coverage.
     """
     items = stored(seeds_of(benchmark, "item_id"))
     found = stored(seeds_of(docs, "doc_id", seed_map(items)))
-    known = items.select("item_id", F.explode("seeds").alias("seed")).distinct()
-    pairs = found.select("doc_id", F.explode(F.array_distinct("seeds")).alias("seed")).join(known, "seed").select("doc_id", "item_id").distinct()
+    pairs = (found.select("doc_id", F.explode(F.array_distinct("seeds")).alias("seed")).join(pairing_seeds(items, found), "seed")
+             .select("doc_id", "item_id").distinct())
     item_side = items.select("item_id", F.col("words").alias("item_words"), F.col("places").alias("item_places"), F.col("seeds").alias("item_seeds"))
     schema = "doc_id long, item_id long, item_words int, covered_words int, tiles int"
     return (pairs.join(found, "doc_id").join(item_side, "item_id")
             .select("doc_id", "item_id", "places", "seeds", "item_places", "item_seeds", "item_words")
             .mapInArrow(_tiled, schema)
             .withColumn("coverage", F.col("covered_words") / F.col("item_words"))
-            .where(F.col("coverage") >= COVERED).dropDuplicates(["doc_id", "item_id"]))
+            .where(F.col("coverage") >= COVERED)
+            .groupBy("doc_id", "item_id").agg(F.max(F.struct("coverage", "item_words", "covered_words", "tiles")).alias("best"))
+            .select("doc_id", "item_id", "best.item_words", "best.covered_words", "best.tiles", "best.coverage"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ tokens that are too evenly random to be words or names:
    compares neighbours. Their sum is small for random characters and grows with
    the length of anything written by people.
 3. The sum gives the chance that ordinary text of that length looks as random.
-4. Names, paths and words have common pairs of letters and rarely change between
-   small letters, capitals and digits. If the first tests find nothing against
+4. In names, paths and words, vowels and consonants take turns, and small letters,
+   capitals and digits rarely do. If the first tests find nothing against
    randomness, the likelihood of these pairs gives a chance too: text is at most
    exp(-x) likely to be exp(x) times likelier as random characters than as text.
    The smaller chance counts.
@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,17 +54,16 @@ TEXT_DEPARTURE = 0.8
 #: Signs of the largest alphabet and their classes: capitals, small letters, digits and the rest.
 _SIGNS = ENCODINGS[-1][1]
 _CLASSES = [0] * 26 + [1] * 26 + [2] * 10 + [3] * 2
-#: Minus twice the log chance in ordinary tokens, as measured on 31,000 names and paths of program sources and
-#: documentation: of each class after each class, and of the letters a to z (hexadecimal) after no letter and after a to z.
-_CLASS_AFTER = "12b5 80b4 8513 5077".split()
-_LETTER_AFTER = """
-    675676896ba76675b754887aec c757da6f7fa465e7f45499c97f 4a8a5bac56f3bc59d76b4fed5f 4e9b5db57f47cc3af7847fff9f 3a9728be4dd8ab6bd8666ccdaf
-    7b66a88dafe675b89425d9a6ad 4bab55ce3ff5dd4bf4875fdfaf 6d9b2a766fc7766ab5677edfbe 3ccb3adc5fc98b3ae7857edf7f 8857787fbfa66357c854a8f9f7
-    4cda2ffc7f7ddf49fc4f59cfdf 2b892c9b4ff7a8a9ea6a8b8fbf 4aa73acd3fc5bb5afb655bdf8f 48bb3cdf5ff84754fd8b78dabf 5c64584c6faaa868fa5478dacf
-    8876b99f9da65386f387697bff 39aa4dd96fc5dc67e5857eff5f ffa8ceffff9499bdd8b90dcfff 4b783a7d4f79784ac66679cf7f 8e7c49c74f89ac77aa527bcfaf
-    5d8a2bc54ffaad59f5688ecf6b 7768589f7ff444a5f564fefbfd 2f9e2edf5fee5a8cfebcf8c5ff 4d895bd62fc9b64be56bcfcbdf 5c5b3bfc5ffa6ca4f783c4d88f
-    7887797d8ff67792d844cc9dca 4de91cef7ffaac5afe8dbecfa8
-""".split()
+#: How often a capital, a small letter, a digit or another sign follows each of these in names and paths
+#: (34,625 tokens of 20 characters or more in the sources of Python's standard library).
+KIND_AFTER = {
+    "capital": (0.61, 0.31, 0.003, 0.08),
+    "small": (0.03, 0.86, 0.004, 0.11),
+    "digit": (0.03, 0.12, 0.73, 0.12),
+    "other": (0.12, 0.84, 0.02, 0.02),
+}
+#: How often the letter that follows a vowel, a consonant or no letter is a vowel, in the same tokens.
+VOWEL_AFTER = {"vowel": 0.11, "consonant": 0.58, "no letter": 0.20}
 #: Share of any sign in ordinary tokens beyond what was measured.
 UNMEASURED = 0.05
 #: Standard deviations from what random characters give up to which the first tests find nothing against them.
@@ -76,17 +76,33 @@ REPLACEMENT = "[SECRET]"
 KINDS = ("assign", "access", "hex", "random")
 
 
+#: Matches whose places are summed up together. Adding to a list copies it, so a long list grows by such blocks.
+BLOCK = 64
+_MATCHES = "array<struct<start:int,end:int,match:string>>"
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _located(gaps: Column, found: Column) -> Column:
     """Matches with their places (code points, end exclusive), from the texts between them and their own."""
-    match = lambda begin, m: F.struct(begin.alias("start"), (begin + F.length(m)).alias("end"), m.alias("match"))
-    nothing = F.struct(F.lit(0).alias("end"), F.expr("cast(array() as array<struct<start:int,end:int,match:string>>)").alias("all"))
+    nothing = lambda kind: F.struct(F.lit(0).alias("end"), F.expr(f"cast(array() as {kind})").alias("all"))
+    moved = lambda m, by: F.struct((m["start"] + by).alias("start"), (m["end"] + by).alias("end"), m["match"].alias("match"))
 
     def add(done: Column, step: Column) -> Column:
         begin = done["end"] + F.length(step["gap"])
-        return F.struct((begin + F.length(step["match"])).alias("end"), F.concat(done["all"], F.array(match(begin, step["match"]))).alias("all"))
+        end = begin + F.length(step["match"])
+        return F.struct(end.alias("end"), F.concat(done["all"], F.array(F.struct(begin.alias("start"), end.alias("end"), step["match"].alias("match")))).alias("all"))
+
+    def add_block(done: Column, block: Column) -> Column:
+        return F.struct((done["end"] + block["end"]).alias("end"), F.concat(done["all"], F.array(F.transform(block["all"], lambda m: moved(m, done["end"])))).alias("all"))
 
     steps = F.arrays_zip(F.slice(gaps, 1, F.size(found)).alias("gap"), found.alias("match"))
-    return F.aggregate(steps, nothing, add, lambda done: done["all"])
+    blocks = _once(steps, lambda s: F.transform(F.sequence(F.lit(0), F.floor((F.size(s) - 1) / BLOCK).cast("int")),
+                                                lambda k: F.aggregate(F.slice(s, k * BLOCK + 1, F.lit(BLOCK)), nothing(_MATCHES), add)))
+    return F.flatten(F.aggregate(blocks, nothing(f"array<{_MATCHES}>"), add_block)["all"])
 
 
 def with_matches(docs: DataFrame, patterns: dict[str, str]) -> DataFrame:
@@ -98,7 +114,7 @@ def with_matches(docs: DataFrame, patterns: dict[str, str]) -> DataFrame:
     rows = rows.select("*", *[F.regexp_extract_all("text", F.lit(p), F.lit(0)).alias(f"{name}_found") for name, p in patterns.items()])
     gaps = lambda name, p: F.when(F.size(f"{name}_found") > 0, F.split("text", p, -1))
     rows = rows.select("*", *[gaps(name, p).alias(f"{name}_gaps") for name, p in patterns.items()])
-    none = F.expr("cast(array() as array<struct<start:int,end:int,match:string>>)")
+    none = F.expr(f"cast(array() as {_MATCHES})")
     located = [F.when(F.size(f"{n}_found") > 0, _located(F.col(f"{n}_gaps"), F.col(f"{n}_found"))).otherwise(none).alias(n) for n in patterns]
     return rows.select("*", *located).drop(*[f"{n}_{x}" for n in patterns for x in ("found", "gaps")])
 
@@ -125,13 +141,14 @@ def _places(token: Column, alphabet: str) -> Column:
 
 def _pair_costs() -> Column:
     """Minus the log chance, in hundredths, of each of ``_SIGNS`` after each other in ordinary tokens."""
+    vowels = [sign in "AEIOUaeiou" for sign in _SIGNS]
     costs = []
     for before, after in itertools.product(range(64), repeat=2):
         kind = _CLASSES[after]
-        of_class = math.exp(-int(_CLASS_AFTER[_CLASSES[before]][kind], 16) / 2)
-        letters = _LETTER_AFTER[before % 26 + 1 if before < 52 else 0]
-        in_class = math.exp(-int(letters[after % 26], 16) / 2) if kind < 2 else (0.1, 0.5)[kind - 2]
-        costs.append(round(-100 * math.log((1 - UNMEASURED) * of_class * in_class + UNMEASURED / 64)))
+        share = VOWEL_AFTER["no letter" if _CLASSES[before] > 1 else "vowel" if vowels[before] else "consonant"]
+        in_kind = (0.1, 0.5)[kind - 2] if kind > 1 else share / 5 if vowels[after] else (1 - share) / 21
+        chance = [*KIND_AFTER.values()][_CLASSES[before]][kind] * in_kind
+        costs.append(round(-100 * math.log((1 - UNMEASURED) * chance + UNMEASURED / 64)))
     return F.split(F.lit(",".join(map(str, costs))), ",").cast("array<int>")
 
 

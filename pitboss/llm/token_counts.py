@@ -5,9 +5,9 @@ pre-token into pieces, whatever stands around it. So the pieces of a pre-token
 are counted once, when a task first meets it, and joined to each document's
 pre-token frequencies; the sum is the document's count. Nothing is shuffled.
 
-Texts with characters beyond the Latin script are split by the tokenizer's own
-rules, others by an equal and faster pattern. Only texts that hold a special token
-of the vocabulary go through the tokenizer whole.
+Special tokens of the vocabulary inside a text count as one token each and part the
+text around them. Parts with characters beyond the Latin script are split by the
+tokenizer's own rules, others by an equal and faster pattern.
 """
 
 from __future__ import annotations
@@ -49,7 +49,10 @@ def _tokenizer(vocabulary: str):
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(vocabulary)
-        special = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
+        added = tokenizer.get_added_tokens_decoder().values()
+        if any(t.lstrip or t.rstrip or t.single_word for t in added):
+            raise ValueError("special tokens that take in or need white space around them are not supported")
+        special = sorted((re.escape(t.content) for t in added), key=len, reverse=True)
         _LOADED.clear()
         _LOADED[vocabulary] = tokenizer, re.compile("|".join(special) or r"(?!)"), {}
     return _LOADED[vocabulary]
@@ -61,19 +64,16 @@ def count_tokens(texts: list[str | None], vocabulary: str) -> list[int]:
     model, splitter = tokenizer.model, tokenizer.pre_tokenizer
     out = []
     for text in texts:
-        if not text:
-            out.append(0)
-        elif special.search(text):
-            out.append(len(tokenizer.encode(text, add_special_tokens=False).ids))
-        else:
-            unusual = UNUSUAL.search(text)
-            frequencies = Counter([text[a:b] for _, (a, b) in splitter.pre_tokenize_str(text)] if unusual else PRE_TOKEN.findall(text))
-            if new := [t for t in frequencies if t not in pieces]:
-                if len(pieces) > REMEMBERED:
-                    pieces.clear()
-                    new = list(frequencies)
-                pieces.update((t, len(model.tokenize(t.encode().decode("latin-1").translate(BYTE_SIGNS)))) for t in new)
-            out.append(sum(n * pieces[t] for t, n in frequencies.items()))
+        parts = special.split(text or "")
+        frequencies = Counter()
+        for part in parts:
+            frequencies.update([part[a:b] for _, (a, b) in splitter.pre_tokenize_str(part)] if UNUSUAL.search(part) else PRE_TOKEN.findall(part))
+        if new := [t for t in frequencies if t not in pieces]:
+            if len(pieces) > REMEMBERED:
+                pieces.clear()
+                new = list(frequencies)
+            pieces.update((t, len(model.tokenize(t.encode().decode("latin-1").translate(BYTE_SIGNS)))) for t in new)
+        out.append(len(parts) - 1 + sum(n * pieces[t] for t, n in frequencies.items()))
     return out
 
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 import time
 
 from pyspark.sql import functions as F
 
-from pitboss.llm import main_text, mixing, personal_data
+from pitboss.llm import leaked_passages, main_text, mixing, personal_data, secret_scan, token_counts
 
 STORY = ["A first part, long enough, to tell a story.", "A second part, which ends it, after all."]
 
@@ -95,3 +96,59 @@ def test_mixture_takes_any_column_names_and_fills_every_shard(spark):
     assert mixed.where("block <> doc_id OR part <> doc_id").isEmpty()
     places = mixed.select("shard", F.spark_partition_id().alias("at")).groupBy("at").agg(F.count_distinct("shard").alias("n")).collect()
     assert len(places) == 16 and {r.n for r in places} == {1}
+
+
+def test_leaks_equal_a_comparison_of_every_pair(spark):
+    draw = random.Random(4)
+    some = lambda n: [f"w{draw.randint(0, 3000)}" for _ in range(n)]
+    opening = some(9)
+    items = {k: opening + some(draw.randint(0, 40)) for k in range(30)} | {30: some(3), 31: some(1)}
+    docs = [some(40) + opening + some(40) for _ in range(30)]
+    for k in range(0, 30, 2):  # whole, in parts, and parts of too few words
+        words = items[k]
+        cut = len(words) // 2
+        docs[k] += [words, words[cut:] + some(3) + words[:cut], words[: len(words) // 3]][k // 2 % 3]
+    docs += [items[30], items[30] + some(1), items[31], []]
+
+    def covered(doc, item):
+        size = min(5, len(item))
+        seeds = lambda words: [(k, " ".join(words[k : k + size])) for k in range(len(words) - size + 1)]
+        if size < 5:
+            return len(item) if doc == item else 0
+        return sum(t[0] for t in leaked_passages.tiles(seeds(doc), seeds(item)))
+
+    expected = {(d, i): covered(doc, item) for d, doc in enumerate(docs) for i, item in items.items() if covered(doc, item) >= 0.6 * len(item)}
+    frame = lambda rows, key: spark.createDataFrame([(k, " ".join(words)) for k, words in rows], f"{key} long, text string")
+    got = leaked_passages.leaks(frame(enumerate(docs), "doc_id"), frame(items.items(), "item_id")).collect()
+    assert {(r.doc_id, r.item_id): r.covered_words for r in got} == expected and (30, 30) in expected
+
+
+def test_phrases_common_in_documents_pair_nothing(spark):
+    opening = "which of the following is true".split()
+    items = [(k, " ".join(opening + [f"i{k}x{n}" for n in range(24)])) for k in range(5)]
+    docs = [(k, " ".join(opening + [f"d{k}x{n}" for n in range(50)])) for k in range(200)] + [(200, items[3][1])]
+    seeds = leaked_passages.seeds_of(spark.createDataFrame(items, "item_id long, text string"), "item_id")
+    found = leaked_passages.seeds_of(spark.createDataFrame(docs, "doc_id long, text string"), "doc_id", leaked_passages.seed_map(seeds))
+    pairs = found.select("doc_id", F.explode("seeds").alias("seed")).join(leaked_passages.pairing_seeds(seeds, found), "seed")
+    assert {(r.doc_id, r.item_id) for r in pairs.collect()} == {(200, 3)}
+
+
+def test_places_of_many_tokens_are_right_and_take_linear_time(spark):
+    text = "".join(f"é{'x' * (n % 7)} /archive/page/number-{n:06d}\n" for n in range(20_000))
+    docs = spark.createDataFrame([(1, text), (2, "no token"), (3, "-" * 20)], "doc_id long, text string")
+    began = time.time()
+    got = secret_scan.with_matches(docs, {"tokens": secret_scan.TOKEN}).orderBy("row.doc_id").select("tokens").collect()
+    assert time.time() - began < 20
+    assert [(m.start, m.end, m.match) for m in got[0].tokens] == [(*m.span(), m[0]) for m in re.finditer(secret_scan.TOKEN, text)]
+    assert [len(r.tokens) for r in got] == [20_000, 0, 1]
+
+
+def test_text_around_special_tokens_is_counted_by_pre_tokens():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY), encoding="utf-8") as f:
+        vocabulary = f.read()
+    draw, tokenizer = random.Random(9), Tokenizer.from_str(vocabulary)
+    pieces = ["<|endoftext|>", "<|endoftext", "|>", " ", "  ", "\n", "word", " don't", "漢", "12"]
+    texts = ["".join(draw.choices(pieces, k=12)) for _ in range(1000)] + ["<|endoftext|>"]
+    assert token_counts.count_tokens(texts, vocabulary) == [len(tokenizer.encode(t, add_special_tokens=False).ids) for t in texts]
