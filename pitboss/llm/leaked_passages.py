@@ -8,8 +8,8 @@ item whose passages were reordered is found too.
    map of fixed size. A pass over the documents keeps only the runs that hit it.
 2. A join on the hash finds which document shares a seed with which item. Tiles that
    cover enough of an item hold several of its seeds, so as many less one may be left
-   out of the join without losing a leak: those that most documents hold. A phrase
-   that is common in documents then pairs none of them with the items that hold it.
+   out of the join without losing a leak: those that most documents hold. A common
+   phrase then pairs documents only with items that consist of it for the most part.
 3. Each such pair is tiled: the longest match without a marked word is marked,
    again and again.
 
