@@ -9,17 +9,18 @@ a group is all documents that links connect.
 2. 160 universal hash functions give each set its minima. 32 bands of 5 minima
    put similar sets into common buckets: a pair at 80% misses all of them about
    three times in a million.
-3. A bucket's documents are compared with two centres of it, never pairwise: the
-   documents that share the most and the fewest buckets with others. The first is
-   usually the text that the others were copied from. Agreeing minima select the
-   pairs worth checking, and full sets confirm them.
+3. A bucket's documents are first compared with two centres of it: the documents
+   that share the most and the fewest buckets with others. The first is usually the
+   text that the others were copied from. Agreeing minima select the pairs worth
+   checking, and full sets confirm them.
 4. Alternating large-star and small-star rounds connect the links.
 5. A bucket that still holds several groups may hide links past its centres. Two sets
    with enough in common also share one of their rarest shingles, so the documents of
-   such buckets are dealt into new ones by these, and compared in the same way.
+   such buckets are dealt into new ones by these. There, all pairs that lie in different
+   groups are compared, unless the places of the shared shingle rule out enough overlap.
 
-The work grows with the number of documents, however many are alike. Its price: two
-documents that are linked with each other, but with no centre of any bucket, can stay apart.
+Pairs within a group need no comparison, so the work stays near the number of documents
+even where very many are alike.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ SHINGLE = 4
 SIMILAR_PERCENT = 80
 BANDS, ROWS = 32, 5
 HASHES = BANDS * ROWS
+#: Documents of a bucket that one part of it holds where all its pairs are compared.
+PART = 1_000
 #: Of pairs at the limit, one in 100 million agrees in fewer minima than this share.
 LEAST_AGREEING = 0.62
 
@@ -116,20 +119,19 @@ def shared_buckets(members: DataFrame) -> DataFrame:
 
 
 def pairs_with_centres(members: DataFrame) -> DataFrame:
-    """Each member of a bucket with both its centres, as (doc_id, centre), unless they are in one group.
+    """Each member of a bucket with both its centres, as distinct pairs (a, b), a < b.
 
-    ``members`` has bucket, doc_id, component_id and reach, the number of others that a document meets in buckets.
+    ``members`` has bucket, doc_id and reach, the number of others that a document meets in buckets.
     """
-    member = F.struct("reach", (-F.col("doc_id")).alias("order"), "doc_id", "component_id")
+    member = F.struct("reach", (-F.col("doc_id")).alias("order"), "doc_id")
     centres = (members.groupBy("bucket").agg(F.max(member).alias("most"), F.min(member).alias("least"))
                .select("bucket", F.explode(F.array("most", "least")).alias("centre")))
-    return (members.join(centres, "bucket").where("component_id != centre.component_id")
-            .select("doc_id", F.col("centre.doc_id").alias("centre")))
+    return (members.join(centres, "bucket").where("doc_id != centre.doc_id")
+            .select(F.least("doc_id", "centre.doc_id").alias("a"), F.greatest("doc_id", "centre.doc_id").alias("b")).distinct())
 
 
 def agreeing(pairs: DataFrame, distinct_sets: DataFrame) -> DataFrame:
-    """Of pairs (doc_id, centre), those near in size whose minima agree often enough, as (a, b), a < b."""
-    pairs = pairs.select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
+    """Of pairs (a, b), those near in size whose minima agree often enough."""
     for side in ("a", "b"):
         known = distinct_sets.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("minima").alias(f"minima_{side}"))
         pairs = pairs.join(known, side)
@@ -137,7 +139,7 @@ def agreeing(pairs: DataFrame, distinct_sets: DataFrame) -> DataFrame:
     return pairs.where(near_in_size).select("a", "b", "minima_a", "minima_b").mapInArrow(_agreeing, "a long, b long")
 
 
-def unsettled(members: DataFrame, groups: DataFrame, compared: int = 2) -> DataFrame:
+def unsettled(members: DataFrame, groups: DataFrame, compared: int = 0) -> DataFrame:
     """Of bucket members, those in buckets of more than ``compared`` documents and several groups; with component_id."""
     grouped = members.join(groups, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     several = (grouped.groupBy("bucket").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"), F.count("*").alias("n"))
@@ -146,16 +148,32 @@ def unsettled(members: DataFrame, groups: DataFrame, compared: int = 2) -> DataF
 
 
 def by_rare_shingles(sets: DataFrame) -> DataFrame:
-    """The sets (doc_id, shingles) in buckets of their rarest shingles, as (bucket, doc_id).
+    """The sets (doc_id, shingles) in buckets of their rarest shingles, as (bucket, doc_id, n, members, rank).
 
     Of n shingles, those are as many as can be missing in a set that overlaps enough, and one more.
+    ``members`` sets have this shingle, and ``rank`` is its place among those of the set, the rarest first.
     """
     each = sets.select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("bucket"))
     counts = each.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     rarest = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.coalesce("members", F.lit(1)), "bucket"))
     return (each.join(by_size(stored(counts)), "bucket", "left").withColumn("rank", rarest)
             .where((F.col("rank") <= F.col("n") - F.ceil(F.col("n") * SIMILAR_PERCENT / 100) + 1) & F.col("members").isNotNull())
-            .select("bucket", "doc_id"))
+            .select("bucket", "doc_id", "n", "members", "rank"))
+
+
+def pairs_between_groups(members: DataFrame) -> DataFrame:
+    """All pairs (a, b), a < b, in buckets of ``by_rare_shingles`` that can overlap enough and lie in different groups.
+
+    The first shingle that two sets share leaves only those after it to share. Large buckets
+    are compared in parts, each with all members, so that many tasks work on them.
+    """
+    parts = F.ceil(F.col("members") / PART).cast("int")
+    side = lambda name, part: members.select("bucket", part.alias("part"), *[F.col(c).alias(f"{c}_{name}") for c in ("doc_id", "component_id", "n", "rank")])
+    shared = 1 + F.least(F.col("n_a") - F.col("rank_a"), F.col("n_b") - F.col("rank_b"))
+    enough = (100 + SIMILAR_PERCENT) * shared >= SIMILAR_PERCENT * (F.col("n_a") + F.col("n_b"))
+    return (side("a", F.explode(F.sequence(F.lit(0), parts - 1))).join(side("b", F.pmod(F.hash("doc_id"), parts)), ["bucket", "part"])
+            .where((F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("component_id_a") != F.col("component_id_b")) & enough)
+            .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())
 
 
 def sets_of(ids: DataFrame, docs: DataFrame, size: int) -> DataFrame:
@@ -164,9 +182,8 @@ def sets_of(ids: DataFrame, docs: DataFrame, size: int) -> DataFrame:
                   .mapInArrow(_sets(size), "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]))
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, size: int = SHINGLE) -> DataFrame:
-    """The pairs whose full shingle sets overlap by the limit or more."""
-    sets = sets_of(stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()), docs, size)
+def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose full shingle sets, as (doc_id, shingles), overlap by the limit or more."""
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("shingles_a")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("shingles_b")), "b")
@@ -200,17 +217,17 @@ def components(links: DataFrame) -> DataFrame:
 def groups_of_sets(distinct_sets: DataFrame, docs: DataFrame, size: int = SHINGLE) -> DataFrame:
     """For each linked document of ``distinct_sets``: its group, as (doc_id, component_id)."""
     members = stored(shared_buckets(distinct_sets.select("doc_id", F.explode("bands").alias("bucket"))))
-    reach = stored(members.groupBy("doc_id").agg(F.sum(F.col("members") - 1).alias("reach")))
-
-    def links(members: DataFrame) -> DataFrame:
-        return confirmed(stored(agreeing(pairs_with_centres(members.join(reach, "doc_id")), distinct_sets)), docs, size)
-
-    groups = components(links(members.withColumn("component_id", F.col("doc_id"))))
-    crowded = stored(unsettled(members, groups).select("doc_id").distinct())
+    reach = members.groupBy("doc_id").agg(F.sum(F.col("members") - 1).alias("reach"))
+    near = stored(agreeing(pairs_with_centres(members.join(reach, "doc_id")), distinct_sets))
+    links = confirmed(near, sets_of(stored(near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()), docs, size))
+    groups = components(links)
+    crowded = stored(unsettled(members, groups, compared=2).select("doc_id").distinct())
     if crowded.isEmpty():
         return groups
-    rest = stored(unsettled(by_rare_shingles(sets_of(crowded, docs, size)), groups, 1))
-    return components(links(rest).union(groups.select("doc_id", "component_id")))
+    sets = sets_of(crowded, docs, size)
+    rest = stored(unsettled(by_rare_shingles(sets), groups))
+    more = confirmed(stored(agreeing(pairs_between_groups(rest), distinct_sets)), sets)
+    return components(more.union(groups.select("doc_id", "component_id")))
 
 
 def near_copies(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
