@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes hashed at once, which bounds the working memory whatever the batch.
-BLOCK = 1 << 19
+BLOCK = 1 << 17
 #: Longer words are hashed from a digest, so that one word never needs a block of its own.
 LONG_WORD = 1 << 16
 
@@ -117,7 +117,7 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
-def text_batches(batches: Iterator[pa.RecordBatch], most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+def text_batches(batches: Iterator[pa.RecordBatch], most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in pieces whose ``text`` column holds about ``most_bytes``, or one longer text."""
     for batch in batches:
         texts = batch.column("text")
