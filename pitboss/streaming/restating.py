@@ -4,7 +4,7 @@ Each micro-batch of new fact rows is handled in two idempotent steps:
 
 1. **Land.**  The files of the batch are checked against the declared schemas.
    Their rows are read once and written to a landing table per feed,
-   partitioned by gaming day and batch id.  A replayed batch (after a stop
+   partitioned by month and batch id and sorted by gaming day.  A replayed batch (after a stop
    or a failed attempt) has the same rows, recorded in the stream's offset
    log, and replaces its own partitions, so nothing is landed twice.
 2. **Restate.**  The gaming days touched by the batch are recomputed from
@@ -61,7 +61,7 @@ def _landing(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-LANDED_DAY = "landed_day"
+LANDED_MONTH = "landed_month"
 
 
 def read_landed(spark: SparkSession, root: str, name: str, batch_id: int | None = None,
@@ -69,10 +69,10 @@ def read_landed(spark: SparkSession, root: str, name: str, batch_id: int | None
     """Rows landed for one feed, with the declared columns.
 
     ``batch_id`` keeps one batch's rows; ``days`` (and ``unknown_day`` for
-    rows without a day) keep those gaming days only, by partition pruning.
+    rows without a day) keep those gaming days only; other months are not read.
     """
     schema = SCHEMAS[name]
-    full = T.StructType(list(schema.fields) + [T.StructField(LANDED_DAY, T.DateType(), True),
+    full = T.StructType(list(schema.fields) + [T.StructField(LANDED_MONTH, T.DateType(), True),
                                                T.StructField("batch_id", T.LongType(), True)])
     try:
         df = spark.read.schema(full).parquet(_landing(root, name))
@@ -83,9 +83,10 @@ def read_landed(spark: SparkSession, root: str, name: str, batch_id: int | None
     if batch_id is not None:
         df = df.where(F.col("batch_id") == F.lit(batch_id))
     if days is not None:
-        keep = F.col(LANDED_DAY).isin(list(days)) if days else F.lit(False)
+        months = sorted({day.replace(day=1) for day in days})
+        keep = F.col(LANDED_MONTH).isin(months) & day_column(name).isin(list(days)) if days else F.lit(False)
         if unknown_day:
-            keep = keep | F.col(LANDED_DAY).isNull()
+            keep = keep | F.col(LANDED_MONTH).isNull()
         df = df.where(keep)
     return df.select(*schema.fieldNames())
 
@@ -106,6 +107,7 @@ class DayRestater:
         self.rules = rules
 
     def _land(self, batch: DataFrame, batch_id: int) -> list[DataFrame]:
+        """Write the batch in few files, whatever its number of tasks; the gaming days of its rows."""
         spark = batch.sparkSession
         touched = []
         files = batch.select(FEED_COLUMN, FILE_COLUMN).distinct().collect()  # as many as one trigger takes
@@ -114,12 +116,12 @@ class DayRestater:
         for name in self.feeds:
             cols = SCHEMAS[name].fieldNames()
             rows = (batch.where(F.col(FEED_COLUMN) == F.lit(name)).select(*cols)
-                    .withColumn(LANDED_DAY, day_column(name))
+                    .withColumn(LANDED_MONTH, F.trunc(day_column(name), "month"))
                     .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+            touched.append(rows.select(day_column(name).alias("gamingday")))
+            rows = rows.hint("rebalance", LANDED_MONTH).sortWithinPartitions(LANDED_MONTH, "batch_id", day_column(name))
             (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(LANDED_DAY, "batch_id").parquet(_landing(self.landing, name)))
-            landed = read_landed(spark, self.landing, name, batch_id)
-            touched.append(landed.select(day_column(name).alias("gamingday")))
+             .partitionBy(LANDED_MONTH, "batch_id").parquet(_landing(self.landing, name)))
         return touched
 
     def sources(self, spark: SparkSession, days: Sequence[dt.date] | None = None,
@@ -136,12 +138,14 @@ class DayRestater:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # Streams switch this off to keep their state in place. This one has none, and its tables need not be cut into many small files.
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
         batch = batch.persist()
         try:
             touched = self._land(batch, batch_id)
+            days = [r["gamingday"] for r in reduce(DataFrame.unionByName, touched).distinct().collect()]
         finally:
             batch.unpersist()
-        days = [r["gamingday"] for r in reduce(DataFrame.unionByName, touched).distinct().collect()]
         known = [d for d in days if d is not None]
         if not days:
             return

@@ -82,3 +82,16 @@ def test_carded_slot_stream_counts_each_row_once(spark, scratch_dir):
     got = {r.gamingday: (r.cardedslottrips, r.cardedslotsec)
            for r in R.read_carded_slot(spark, paths["result"]).collect()}
     assert got == {D1: (2, 130), D2: (1, 10)}
+
+
+def test_a_batch_lands_in_few_files(spark, scratch_dir):
+    days = [D1 + dt.timedelta(days=k) for k in range(31)]
+    frame(spark, "rating", [_session(1, day, 10) for day in days]).repartition(4).write.parquet(f"{scratch_dir}/rating")
+    dims = {n: frame(spark, n, rows) for n, rows in DIMS.items()}
+    paths = dict(landing=f"{scratch_dir}/landing", result=f"{scratch_dir}/result", checkpoint=f"{scratch_dir}/checkpoint")
+    q = R.maintain_carded_slot(spark, f"{scratch_dir}/rating", dims["device"], dims["gaming_zone"], dims["patron"], **paths)
+    q.awaitTermination()
+    assert len(spark.read.parquet(f"{scratch_dir}/landing/rating").inputFiles()) == 1
+    assert sorted(r.gamingday for r in R.read_carded_slot(spark, paths["result"]).collect()) == days
+    one = R.read_landed(spark, paths["landing"], "rating", days=days[3:5])
+    assert one.count() == 2
