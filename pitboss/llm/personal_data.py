@@ -13,9 +13,11 @@ something else: finds of another kind and proposals that fail the check. All oth
 proposals are unknown and teach nothing. What the checks measure is hidden from the
 trees, as it would tell these examples apart by itself.
 
-The trees are fitted on up to ``FITTED_SPANS`` spans drawn by hash from all
-documents. Half of these only set each kind's threshold: the lowest at which
-``PRECISION`` of the spans above it are of the kind.
+Every span of all documents counts. A hash parts them in two halves, and each has
+trees of its own. The trees of the other half rate a span to set each kind's
+threshold: the lowest at which ``PRECISION`` of all spans above it are of the kind.
+A proposal is rated by the mean of both. Spark counts spans with equal features and
+adds up what the trees grow by, so only sums of a fixed size reach its driver.
 """
 
 from __future__ import annotations
@@ -23,7 +25,8 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 from itertools import accumulate
 
 import numpy as np
@@ -31,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from pitboss.llm.boosted_trees import Trees, fit
+from pitboss.llm.boosted_trees import BINS, Trees, boost, loss_sums
 from pitboss.llm.tables import read_table, stored
 from pitboss.llm.words import text_batches
 
@@ -52,8 +55,12 @@ _AT, _DOT = re.compile(r"\x20?(?:@|[(\[]at[)\]])\x20?", re.I), re.compile(r"\x20
 #: Dates, with or without a time, are no phone numbers.
 _DATE = re.compile(r"(?:(?:19|20)[0-9]{2}([./-])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9]([./-])[0-3]?[0-9]\2(?:19|20)[0-9]{2})(?![0-9])")
 
-FITTED_SPANS = 20_000
 PRECISION = 0.95
+#: Thresholds are multiples of 1 / STEPS.
+STEPS = 10_000
+HALVES = 2
+#: Distinct examples that a task reads when the trees grow, which takes many short jobs.
+ROWS_OF_A_TASK = 20_000
 
 _EMAIL_RUN = re.compile(r"[A-Za-z0-9._%+@-]*")
 _EMAIL_SIGNS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+@-")
@@ -186,7 +193,7 @@ def features(text: str, start: int, end: int) -> list[int]:
 
 
 def examples(text: str) -> Iterator[tuple[str, int, int, list[int]]]:
-    """Spans to learn from: a key to draw by, the kind or -1, the kinds that it may or may not be (as bits), and features."""
+    """Spans to learn from: a key to part them by, the kind or -1, the kinds that it may or may not be (as bits), and features."""
     strict = strict_spans(text)
     for a, kind, b in strict:
         before, after = text[max(0, a - 24) : a], text[b : b + 1]
@@ -196,15 +203,21 @@ def examples(text: str) -> Iterator[tuple[str, int, int, list[int]]]:
         yield f"{a}:{text[a:b]}", -1, sum(passes(k, text[a:b]) << k for k in range(len(KINDS))), features(text, a, b)
 
 
+def half_of(key: str) -> int:
+    return hashlib.blake2b(key.encode(errors="replace"), digest_size=1).digest()[0] % HALVES
+
+
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Half, kind, kinds that it may or may not be, and features (a byte each) of every span to learn from, with their number."""
     for batch in text_batches(batches):
-        rows = [(hashlib.blake2b(key.encode(errors="replace"), digest_size=7).hexdigest(), *rest)
-                for text in batch.column("text").to_pylist() for key, *rest in examples(text or "")]
-        types = {"place": pa.string(), "kind": pa.int32(), "unknown": pa.int32(), "features": pa.list_(pa.int32())}
-        yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types.values())], names=list(types))
+        found = Counter((half_of(key), kind, unknown, bytes(min(f, BINS - 1) for f in seen))
+                        for text in batch.column("text").to_pylist() for key, kind, unknown, seen in examples(text or ""))
+        columns = [*zip(*found)] or [()] * 4
+        types = {"half": pa.int32(), "kind": pa.int32(), "unknown": pa.int32(), "features": pa.binary()}
+        yield pa.RecordBatch.from_arrays([*[pa.array(c, t) for c, t in zip(columns, types.values())], pa.array(found.values(), pa.int64())], names=[*types, "n"])
 
 
-def drawn(rows: DataFrame, n: int = FITTED_SPANS) -> list[Row]:
+def drawn(rows: DataFrame, n: int) -> list[Row]:
     """The ``n`` rows with the least ``place``, a random hexadecimal number.
 
     Each binary zero in front leaves half of the rows. So counts by zeros tell how
@@ -220,21 +233,64 @@ def drawn(rows: DataFrame, n: int = FITTED_SPANS) -> list[Row]:
     return rows.where(zeros >= least).orderBy("place", "kind", "features").limit(n).collect()
 
 
-def fitted(docs: DataFrame) -> list[tuple[Trees, float]]:
-    """The trees and the threshold of each kind. Without strict finds of a kind its threshold is never reached."""
-    rows = drawn(stored(docs.select("text").mapInArrow(_examples, "place string, kind int, unknown int, features array<int>")))
-    kinds = np.array([r["kind"] for r in rows], np.int64)
-    table = np.array([r["features"] for r in rows], np.int64).reshape(len(rows), len(features("", 0, 0)))
-    unknown = np.array([r["unknown"] for r in rows], np.int64)
+def _learnt(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Half, kind, features, labels and counts of the spans that teach a kind."""
+    for batch in batches:
+        half, kind, unknown, n = (batch.column(c).to_numpy() for c in ("half", "kind", "unknown", "n"))
+        table = np.frombuffer(b"".join(batch.column("features").to_pylist()), np.uint8).reshape(len(n), -1).astype(np.int64)
+        for h in range(HALVES):
+            for k in range(len(KINDS)):
+                known = (half == h) & ((unknown >> k) & 1 == 0)
+                if known.any():
+                    yield h, k, table[known], (kind[known] == k).astype(float), n[known]
+
+
+def _totals(spans: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
+    """The sum of what ``run`` makes of each part of ``spans``: ``size`` pairs of whole numbers."""
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = run(batches).reshape(size, 2)
+        cells = np.flatnonzero(sums.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(cells), *[pa.array(c) for c in sums[cells].T]], names=["cell", "one", "two"])
+
+    found = spans.mapInArrow(pairs, "cell long, one long, two long").groupBy("cell").agg(F.sum("one").alias("one"), F.sum("two").alias("two")).toArrow()
+    out = np.zeros((size, 2), np.int64)
+    out[found["cell"].to_numpy()] = np.stack([found["one"].to_numpy(), found["two"].to_numpy()], axis=1)
+    return out
+
+
+def fitted(docs: DataFrame) -> list[tuple[list[Trees], float]]:
+    """The trees of both halves and the threshold of each kind. Without strict finds of a kind its threshold is never reached."""
+    spans = stored(docs.select("text").mapInArrow(_examples, "half int, kind int, unknown int, features binary, n long")
+                   .groupBy("half", "kind", "unknown", "features").agg(F.sum("n").alias("n")))
+    spans = spans.coalesce(1 + spans.count() // ROWS_OF_A_TASK)
+    kinds, width = len(KINDS), len(features("", 0, 0))
+
+    def sums(grown: Sequence[Trees], level: int) -> np.ndarray:
+        shape = (HALVES * kinds, 2**level, width, BINS, 2)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            out = np.zeros(shape, np.int64)
+            for half, kind, *rows in _learnt(batches):
+                out[half * kinds + kind] += loss_sums(grown[half * kinds + kind], level, *rows)
+            return out
+
+        return _totals(spans, run, int(np.prod(shape[:-1]))).reshape(shape)
+
+    trees = boost(sums, HALVES * kinds)
+
+    def rated(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        """Spans of each kind by their chance, and how many are right."""
+        out = np.zeros((kinds, STEPS + 1, 2), np.int64)
+        for half, kind, table, label, n in _learnt(batches):
+            step = (trees[(1 - half) * kinds + kind].chance(table) * STEPS).astype(np.int64)
+            np.add.at(out[kind], step, np.stack([n, n * label.astype(np.int64)], axis=1))
+        return out
+
     out = []
-    for kind in range(len(KINDS)):
-        known = (unknown >> kind) & 1 == 0
-        label, spans = kinds[known] == kind, table[known]
-        trees = fit(spans[::2], label[::2].astype(float))
-        chance, right = trees.chance(spans[1::2]), label[1::2]
-        order = np.argsort(-chance, kind="stable")
-        precise = np.flatnonzero(np.cumsum(right[order]) >= PRECISION * np.arange(1, len(order) + 1))
-        out.append((trees, max(0.5, float(chance[order[precise[-1]]])) if len(precise) and right.any() else 2.0))
+    for kind, by_step in enumerate(_totals(spans, rated, kinds * (STEPS + 1)).reshape(kinds, STEPS + 1, 2)):
+        above, right = np.cumsum(by_step[::-1], axis=0)[::-1].T
+        precise = np.flatnonzero((by_step[:, 0] > 0) & (right >= PRECISION * above))
+        out.append((trees[kind::kinds], max(0.5, float(precise[0]) / STEPS) if len(precise) and right[0] else 2.0))
     return out
 
 
@@ -257,7 +313,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
             if proposed:
                 table = np.array([features(texts[row], a, b) for row, a, b in proposed], np.int64)
                 can_be = np.array([[passes(kind, texts[row][a:b]) for row, a, b in proposed] for kind in range(len(KINDS))])
-                lead = np.where(can_be, np.stack([trees.chance(table) - threshold for trees, threshold in models]), -1)
+                lead = np.where(can_be, np.stack([np.mean([t.chance(table) for t in trees], axis=0) - threshold for trees, threshold in models]), -1)
                 for (row, a, b), kind, by in zip(proposed, lead.argmax(axis=0), lead.max(axis=0)):
                     if by >= 0:
                         sure[row].append((float(by), a, int(kind), b))
