@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pitboss.plans.reports import daily_report
+from pitboss.plans import sections as S
+from pitboss.plans.reports import REPORT_KEYS, daily_report
 from pitboss.streaming import restating as R
 from tests.builders import frame, ledger, sources
 from tests.oracle import assert_same_rows, rows_of
@@ -95,3 +96,27 @@ def test_a_batch_lands_in_few_files(spark, scratch_dir):
     assert sorted(r.gamingday for r in R.read_carded_slot(spark, paths["result"]).collect()) == days
     one = R.read_landed(spark, paths["landing"], "rating", days=days[3:5])
     assert one.count() == 2
+
+
+def test_carded_slot_stream_sums_up_each_session_once(spark, scratch_dir, monkeypatch):
+    """A batch goes through its own sessions only, save the first one after rows that landed without parts."""
+    read, parts = [], S.carded_slot_parts
+    monkeypatch.setattr(S, "carded_slot_parts", lambda src: (read.append(src.rating.count()), parts(src))[1])
+    folder = f"{scratch_dir}/rating"
+    dims = {n: frame(spark, n, rows) for n, rows in DIMS.items()}
+    paths = dict(landing=f"{scratch_dir}/landing", result=f"{scratch_dir}/result", checkpoint=f"{scratch_dir}/checkpoint")
+    no_day = dict(_session(4, D1, 8), day=None)
+    drops = [[_session(1, D1, 60), _session(2, D1, 10), no_day], [_session(1, D1, 5), _session(3, D1, None)],
+             [_session(2, D1, 1), _session(2, D2, 7), _session(0, D2, 7), no_day], [_session(5, D1, 2)]]
+    for i, drop in enumerate(drops):
+        frame(spark, "rating", drop).coalesce(1).write.mode("append").parquet(folder)
+        if i == 0:
+            q = R.start_restating_stream(spark, {"rating": folder}, dims, compute=S.carded_slot_daily, keys=REPORT_KEYS,
+                                         schema=R.CARDED_SLOT_SCHEMA, **paths)
+        else:
+            q = R.maintain_carded_slot(spark, folder, dims["device"], dims["gaming_zone"], dims["patron"], **paths)
+        q.awaitTermination()
+        got = R.read_carded_slot(spark, paths["result"])
+        want = S.carded_slot_daily(sources(spark, rating=sum(drops[:i + 1], []), **DIMS))
+        assert_same_rows(rows_of(got), rows_of(want), got.columns)
+    assert read == [5, 4, 1]
